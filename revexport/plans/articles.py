@@ -14,7 +14,7 @@ from revexport.functions.documents import document_path, json_document
 from revexport.functions.text import decode_text, text_encoding
 from revexport.operators import revisions as rv
 from revexport.operators.bylines import author_names, collect_bylines, credit_counts, explode_bylines
-from revexport.operators.fields import dedup_field_rows
+from revexport.operators.fields import attach_field, dedup_field_rows
 from revexport.plans.components import (
     ARTICLE,
     ARTICLE_COLUMNS,
@@ -22,9 +22,11 @@ from revexport.plans.components import (
     ARTICLE_REVISIONS,
     component_keys,
     component_records,
+    reduced_field,
     with_fields,
     with_master_image,
 )
+from revexport.sources.schemas import value_columns
 from revexport.sources.tables import SourceTables
 
 # ---------------------------------------------------------------------------------------------
@@ -225,9 +227,6 @@ def article_revision_records(tables: SourceTables) -> DataFrame:
 def versioned_field_values(tables: SourceTables) -> DataFrame:
     """Per article: the chosen revision's single-valued field values and master image id."""
     t, keys = component_keys(tables, ARTICLE)
-    from revexport.operators.fields import attach_field
-    from revexport.plans.components import reduced_field
-
     df = attach_field(keys, reduced_field(t, "content_field_master_image"), {"field_master_image_fid": "master_image_fid"})
     df = with_fields(t, df, ARTICLE_FIELDS)
     return df.select(
@@ -387,8 +386,6 @@ def stale_document_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def field_row_dedup(spark: SparkSession, sf_dir: str, table: str = "content_field_dek") -> DataFrame:
     """A single-valued field table reduced to one row per revision, with its source row count."""
-    from revexport.sources.schemas import value_columns
-
     return dedup_field_rows(_tables(spark, sf_dir).table(table), value_columns(table), count_column="rows")
 
 

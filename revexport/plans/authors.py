@@ -89,3 +89,81 @@ def photo_lookup(tables: SourceTables) -> DataFrame:
     revs = tables.table("content_type_author").where(F.col("field_photo_fid").isNotNull())
     df = revs.select("vid", "nid", F.col("field_photo_fid").alias("fid"))
     return lookup_files(df, "fid", tables.table("files"), {"filename": "filename", "filepath": "filepath"})
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the source tables registered as views
+
+AUTHOR_RECORDS_SQL = """
+SELECT n.nid, r.vid, n.title AS full_name, r.field_author_title_value AS title,
+       r.field_contrib_bio_value AS data, r.field_author_bio_value AS short_bio,
+       r.field_author_bio_short_value AS end_of_article_bio,
+       r.field_twitter_user_value AS twitter, f.filename AS img_path
+FROM node n
+LEFT JOIN content_type_author r ON r.nid = n.nid
+LEFT JOIN files f ON f.fid = r.field_photo_fid
+WHERE n.type = 'author'
+"""
+
+AUTHOR_RANGE_SQL = f"SELECT * FROM ({AUTHOR_RECORDS_SQL}) WHERE nid BETWEEN 1 AND 5000000"
+
+AUTHOR_PAGE_SQL = f"SELECT * FROM ({AUTHOR_RECORDS_SQL}) ORDER BY nid, vid NULLS FIRST LIMIT 20 OFFSET 5"
+
+AUTHOR_CURRENT_SQL = """
+SELECT n.nid, r.vid, n.title AS full_name, r.field_author_title_value AS title,
+       r.field_contrib_bio_value AS data, r.field_author_bio_value AS short_bio,
+       r.field_author_bio_short_value AS end_of_article_bio,
+       r.field_twitter_user_value AS twitter, f.filename AS img_path
+FROM node n
+LEFT JOIN content_type_author r ON r.nid = n.nid AND r.vid = n.vid
+LEFT JOIN files f ON f.fid = r.field_photo_fid
+WHERE n.type = 'author'
+"""
+
+REVISION_HISTORY_SQL = """
+SELECT n.nid, r.vid, n.title AS full_name, r.vid = n.vid AS is_current
+FROM node n LEFT JOIN content_type_author r ON r.nid = n.nid
+WHERE n.type = 'author'
+"""
+
+PHOTO_LOOKUP_SQL = """
+SELECT r.vid, r.nid, r.field_photo_fid AS fid, f.filename, f.filepath
+FROM content_type_author r LEFT JOIN files f ON f.fid = r.field_photo_fid
+WHERE r.field_photo_fid IS NOT NULL
+"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs: (spark, folder of source tables) -> DataFrame
+
+
+def _tables(spark, sf_dir: str) -> SourceTables:
+    return SourceTables.parquet(spark, sf_dir)
+
+
+def author_export(spark, sf_dir: str) -> DataFrame:
+    """Every revision of every author with bio fields and photo file name."""
+    return author_records(_tables(spark, sf_dir))
+
+
+def author_export_range(spark, sf_dir: str, lo: int = 1, hi: int = 5_000_000) -> DataFrame:
+    """Authors with ``lo <= nid <= hi``, all of their revisions."""
+    return author_records(_tables(spark, sf_dir), lo=lo, hi=hi)
+
+
+def author_export_page(spark, sf_dir: str, offset: int = 5, number: int | None = 20) -> DataFrame:
+    """One page of author revisions ordered by ``nid`` then ``vid`` (NULL first)."""
+    return author_records(_tables(spark, sf_dir), offset=offset, number=number)
+
+
+def author_current(spark, sf_dir: str) -> DataFrame:
+    """Each author once, with the revision its node names as current."""
+    return author_records(_tables(spark, sf_dir), policy=CURRENT)
+
+
+def author_revision_history(spark, sf_dir: str) -> DataFrame:
+    return revision_history(_tables(spark, sf_dir))
+
+
+def author_photo_lookup(spark, sf_dir: str) -> DataFrame:
+    return photo_lookup(_tables(spark, sf_dir))
