@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revexport.operators.lookups import lookup_files
 from revexport.operators.revisions import ALL, CURRENT
 from revexport.operators.selection import paginate
-from revexport.plans.components import KEY_ORDER
+from revexport.plans.components import key_order
 from revexport.sources.tables import SourceTables
 
 AUTHOR_COLUMNS = (
@@ -71,7 +71,7 @@ def author_records(
     t = tables.nid_between(lo, hi)
     df = author_revisions(t, policy)
     if offset or number is not None:
-        df = paginate(df, KEY_ORDER, offset, number)
+        df = paginate(df, key_order(), offset, number)
     df = lookup_files(df, "field_photo_fid", t.table("files"), {"filename": "img_path"})
     return df.select(
         "nid", "vid", "full_name", *[F.col(s).alias(d) for s, d in _REVISION_COLUMNS.items()], "img_path"

@@ -118,7 +118,10 @@ ARTICLE_REVISIONS = ComponentSpec(
     columns=(*ARTICLE_COLUMNS, "is_current"),
 )
 
-KEY_ORDER = (F.col("nid").asc(), F.col("vid").asc_nulls_first())
+
+def key_order() -> tuple:
+    """Record order for pages: ``nid``, then ``vid`` with NULL first."""
+    return (F.col("nid").asc(), F.col("vid").asc_nulls_first())
 
 
 def reduced_field(tables: SourceTables, table: str) -> DataFrame:
@@ -138,7 +141,7 @@ def component_keys(
     t = tables.nid_between(lo, hi)
     keys = revision_keys(t.table(spec.revision_table), t.table("node"), spec.policy)
     if offset or number is not None:
-        keys = paginate(keys, KEY_ORDER, offset, number)
+        keys = paginate(keys, key_order(), offset, number)
     return t, keys
 
 

@@ -4,7 +4,7 @@ Each table is split on its id column (``nid``; ``fid`` for ``files``) into ``par
 strides between the column's smallest and largest value. Spark's JDBC source turns the strides
 into ``WHERE`` clauses whose first and last partitions are open-ended and whose first partition
 also takes NULL ids, so every row is read exactly once. The bounds come from one small
-aggregate query per table. Parallel reads do not share a database snapshot, so read from a quiet
+aggregate per table, pushed down to the database. Parallel reads do not share a database snapshot, so read from a quiet
 replica or a dump when the source is being written to.
 """
 
@@ -39,8 +39,9 @@ def jdbc_reader(
     def read(name: str) -> DataFrame:
         db_table = names.get(name, name)
         key = PARTITION_KEYS[name]
-        bounds_sql = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {db_table}) bounds"
-        lo, hi = spark.read.jdbc(url, bounds_sql, properties=props).first()
+        # MIN and MAX are pushed into the database, which quotes names in its own dialect.
+        whole = spark.read.format("jdbc").options(url=url, dbtable=db_table, pushDownAggregate="true", **props)
+        lo, hi = whole.load().agg(F.min(key), F.max(key)).first()
         if lo is None:
             raw = spark.read.jdbc(url, db_table, properties=props)
         else:

@@ -8,9 +8,13 @@ from pyspark.sql import SparkSession
 
 from tests.compare import duck_connection
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository, as an installed package would be.
+    os.environ["PYTHONPATH"] = os.pathsep.join([REPO, os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
     scratch = tempfile.mkdtemp(prefix="revexport-tests-")
     session = (
         SparkSession.builder.master("local[8]")
@@ -44,6 +48,11 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_connection(sf_dir)
