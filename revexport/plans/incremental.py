@@ -10,7 +10,7 @@ the table version that holds them.
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ class ArticleTable:
         return self.spark.read.parquet(p["version"]) if p else None
 
     def write_full(self, records: DataFrame, watermark: str) -> str:
-        version = f"{self.root}/version-{datetime.utcnow().strftime('%Y%m%dT%H%M%S%f')}"
+        version = f"{self.root}/version-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
         records.write.parquet(version)
         self._set_pointer({"version": version, "watermark": watermark})
         return version
