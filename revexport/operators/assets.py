@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revexport.operators.sinks import attempt_tag, resolve_root
-from revexport.session import materialize
+from revexport.session import materialize, ship_package
 
 COPIED = "copied"
 SKIPPED = "skipped"
@@ -161,6 +161,7 @@ def _copier(out_root: str):
 
 def probe_targets(manifest: DataFrame, out_root: str) -> DataFrame:
     """``dst, present`` for every pending manifest row, recorded once."""
+    ship_package(manifest.sparkSession)
     pending = manifest.where(F.col("status") == PENDING).select("dst")
     return materialize(pending.mapInArrow(_probe(out_root), _PROBE_SCHEMA), manifest.sparkSession, "asset-probe")
 
@@ -172,6 +173,7 @@ def sync_assets(manifest: DataFrame, out_root: str, partitions: int | None = Non
     ``copied`` or ``failed`` (with ``error``). Targets that exist are never changed.
     """
     spark = manifest.sparkSession
+    ship_package(spark)
     rows = manifest.select("component", "nid", "src", "dst", "status")
     present = probe_targets(rows, out_root)
     work = rows.join(present, "dst", "left").select("component", "nid", "src", "dst", "status", "present")

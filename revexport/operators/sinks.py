@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from revexport.session import materialize
+from revexport.session import materialize, ship_package
 
 WRITTEN = "written"
 FAILED = "failed"
@@ -101,6 +101,7 @@ def write_document_tree(docs: DataFrame, root: str) -> DataFrame:
     Returns ``path, status, error`` rows ('written' or 'failed' with the message), computed once.
     Existing files at other paths are never touched.
     """
+    ship_package(docs.sparkSession)
     status = docs.select("path", "json").mapInArrow(_document_writer(root), STATUS_SCHEMA)
     return materialize(status, docs.sparkSession, "document-status")
 

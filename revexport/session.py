@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,32 @@ def materialize(df, spark: SparkSession, purpose: str, fmt: str = "parquet"):
     path = fresh_dir(spark, purpose)
     df.write.format(fmt).save(path)
     return spark.read.format(fmt).load(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``revexport`` importable on executors that do not have it installed.
+
+    Zips the package once per Spark application into the shared folder and adds it with
+    ``addPyFile``, as one ships any local package. Jobs that run Python on executors call this.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = f"{fresh_dir(spark, 'package')}.zip"
+    if "://" in archive:
+        local = os.path.join(tempfile.mkdtemp(prefix="revexport-pkg-"), "revexport.zip")
+    else:
+        os.makedirs(os.path.dirname(archive), exist_ok=True)
+        local = archive
+    with zipfile.ZipFile(local, "w") as z:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(sc.applicationId)
