@@ -140,9 +140,6 @@ def summary(tables: SourceTables) -> DataFrame:
         F.sum("revisions").alias("revisions"),
         F.sum(F.when(F.col("cur").isNull(), 1).otherwise(0)).alias("without_node"),
     )
-    art_row = art.crossJoin(extra).select(
-        "records", "revisions", "without_node", "null_byline_ids", "with_body", "with_image_path"
-    )
     auth = author_records(tables)
     has_photo = F.col("img_path").isNotNull() & (F.col("img_path") != "")
     auth_row = auth.agg(
@@ -150,8 +147,11 @@ def summary(tables: SourceTables) -> DataFrame:
         F.sum(F.when(F.col("vid").isNull(), 1).otherwise(0)).alias("null_vid"),
         F.count_distinct(F.when(has_photo, F.col("nid"))).alias("with_photo"),
     )
-    out = _metrics("article", art_row).unionByName(_metrics("author", auth_row))
-    return out.fillna(0, subset=["value"])
+    parts = [_metrics("article", art), _metrics("article", extra), _metrics("author", auth_row)]
+    order = ["records", "revisions", "without_node", "null_byline_ids", "with_body", "with_image_path",
+             "null_vid", "with_photo"]
+    out = _union(parts).fillna(0, subset=["value"])
+    return out.orderBy(F.col("component"), F.array_position(F.array(*[F.lit(m) for m in order]), F.col("metric")))
 
 
 # Relative standard deviation asked of the distinct-count sketches: four standard errors stay
@@ -169,10 +169,11 @@ def approx_summary(tables: SourceTables, rsd: float = APPROX_RSD) -> DataFrame:
         F.approx_count_distinct("field_master_image_fid", rsd).alias("image_fids")
     )
     f = tables.table("files").agg(F.approx_count_distinct("filepath", rsd).alias("filepaths"))
-    row = a.crossJoin(b).crossJoin(m).crossJoin(f)
-    return row.unpivot([], ["articles", "credited_authors", "image_fids", "filepaths"], "metric", "value").select(
-        "metric", F.col("value").cast("double").alias("value")
-    )
+    rows = [
+        df.select(F.lit(df.columns[0]).alias("metric"), F.col(df.columns[0]).cast("double").alias("value"))
+        for df in (a, b, m, f)
+    ]
+    return _union(rows)
 
 
 # ---------------------------------------------------------------------------------------------
