@@ -53,7 +53,9 @@ class ComponentSpec:
 
     ``columns`` fixes the record's column order; when empty, records hold ``nid, vid, title``,
     the field outputs in spec order, the image columns, ``byline_ids`` and, for policy
-    ``'all'``, ``is_current``. ``transform`` runs on the records before documents are made.
+    ``'all'``, ``is_current``. ``transform`` runs on the records before documents are made;
+    ``assets`` maps the records to an asset manifest (``component, nid, src, dst, status``) that
+    is copied after the documents are written.
     """
 
     name: str
@@ -64,6 +66,7 @@ class ComponentSpec:
     bylines: str | None = None
     columns: tuple[str, ...] = ()
     transform: Callable[[DataFrame], DataFrame] | None = None
+    assets: Callable[[DataFrame], DataFrame] | None = None
 
     def record_columns(self) -> list[str]:
         if self.columns:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revexport.functions.documents import document_path
-from revexport.plans.components import ComponentSpec, FieldSpec, component_records
+from revexport.operators.assets import sync_assets
+from revexport.operators.sinks import write_document_tree
+from revexport.plans.components import ComponentSpec, FieldSpec, component_documents, component_records
 from revexport.sources.tables import SourceTables
 
 
@@ -22,6 +24,22 @@ def spec_records_with_paths(tables: SourceTables, spec: ComponentSpec, **selecti
     return recs.withColumn("path", document_path(spec.name, F.col("nid"), F.col("vid")))
 
 
+def run_component_export(tables: SourceTables, spec: ComponentSpec, out_root: str, **selection) -> DataFrame:
+    """Write the spec's documents under ``out_root``, then copy the assets its hook names.
+
+    Returns ``kind, path, status, error`` rows for documents and assets alike.
+    """
+    records = component_records(tables, spec, **selection)
+    docs = component_documents(records, spec)
+    status = write_document_tree(docs, out_root).select(F.lit("document").alias("kind"), "path", "status", "error")
+    if spec.assets is None:
+        return status
+    copied = sync_assets(spec.assets(records), out_root).select(
+        F.lit("asset").alias("kind"), F.col("dst").alias("path"), "status", "error"
+    )
+    return status.unionByName(copied)
+
+
 # An example spec: headlines with their description and social title.
 HEADLINE = ComponentSpec(
     name="headline",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from revexport.operators.sinks import read_document_tree, write_document_tree
 from revexport.plans.articles import article_records
 from revexport.plans.assets import asset_manifest_rows, pending_only
 from revexport.plans.components import ARTICLE_COLUMNS
+from revexport.plans.custom import HEADLINE, run_component_export
 from revexport.plans.documents import addressed, all_documents
 from revexport.plans.incremental import ArticleTable, changed_article_records, merge_by_key, run_incremental
 from revexport.plans.outputs import ARTICLE_RECORD_SCHEMA, rejects, run_export
@@ -157,3 +160,25 @@ def test_incremental_upsert_law(spark, sf_dir, scratch_dir):
     run_incremental(tables, table, since)
     assert rows_of_spark(table.read()) == rows_of_spark(full)
     assert table.watermark() >= since and first_mark
+
+
+def test_custom_component_transform_and_asset_hook(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    # Made-up image bytes.
+    _store(store, {"cards/1.txt": b"card"})
+
+    def cards(records):
+        return records.where(F.col("nid") == 1).select(
+            F.lit("headline").alias("component"), "nid",
+            F.lit(os.path.join(store, "cards/1.txt")).alias("src"),
+            F.lit("headline/1/card.txt").alias("dst"), F.lit("pending").alias("status"),
+        )
+
+    spec = replace(HEADLINE, transform=lambda df: df.withColumn("title", F.upper("title")), assets=cards)
+    out = os.path.join(scratch_dir, "out")
+    status = {r["path"]: r["status"] for r in run_component_export(edge_tables(spark), spec, out).collect()}
+    assert status["headline/1/card.txt"] == "copied"
+    assert status["headline/3/31.orig.json"] == "written"
+    with open(os.path.join(out, "headline/3/31.orig.json")) as f:
+        doc = json.load(f)
+    assert doc["title"] == "REVISED" and doc["description"] == "current"
