@@ -3,14 +3,17 @@
 The changed node ids are a narrow filter over ``node`` (pushed to the scan); every other source
 table is restricted to those ids by a semi-join before any record is built, so the work follows
 the size of the change, not of the whole source. The new records replace rows with the same
-``nid`` in the article table (a merge by key) and the watermark for the next run is stored with
-the table version that holds them.
+``nid`` in the article table (a merge by key, rewriting only the hash buckets they fall in) and
+the watermark for the next run is stored beside the table.
 """
 
 from __future__ import annotations
 
 import json
-from datetime import datetime, timezone
+import uuid
+from datetime import datetime
+
+from pyarrow import fs as pafs
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,46 +45,67 @@ def merge_by_key(current: DataFrame, updates: DataFrame, key: str = "nid") -> Da
 class ArticleTable:
     """An article table kept current by incremental runs.
 
-    Each run writes a complete new version under ``root`` and then records, in a small
-    ``_current.json`` beside the versions, which version is current and the watermark to use
-    next; readers of the previous version are never disturbed.
+    Rows live under ``<root>/data`` partitioned by ``bucket``, a hash of ``nid`` into
+    :attr:`buckets` parts. An upsert reads only the buckets its rows fall in, merges them by
+    ``nid`` into a staging copy, and replaces just those partitions with Spark's dynamic partition
+    overwrite, so a run's cost follows the change, not the table. The watermark for the next run
+    is stored in ``<root>/_watermark.json`` after the data is in place.
     """
 
+    buckets = 256
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.data = f"{self.root}/data"
 
-    def _pointer(self) -> dict | None:
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col("nid")), F.lit(self.buckets)).alias("bucket")
+
+    def watermark(self) -> str | None:
         fs, base = resolve_root(self.root)
-        path = f"{base}/_current.json"
         try:
-            with fs.open_input_stream(path) as f:
-                return json.loads(f.read().decode("utf-8"))
+            with fs.open_input_stream(f"{base}/_watermark.json") as f:
+                return json.loads(f.read().decode("utf-8"))["watermark"]
         except (FileNotFoundError, OSError):
             return None
 
-    def _set_pointer(self, value: dict) -> None:
+    def _set_watermark(self, value: str) -> None:
         fs, base = resolve_root(self.root)
-        write_file_atomically(fs, f"{base}/_current.json", json.dumps(value).encode("utf-8"), "pointer")
-
-    def watermark(self) -> str | None:
-        p = self._pointer()
-        return p["watermark"] if p else None
+        write_file_atomically(fs, f"{base}/_watermark.json", json.dumps({"watermark": value}).encode("utf-8"), "mark")
 
     def read(self) -> DataFrame | None:
-        p = self._pointer()
-        return self.spark.read.parquet(p["version"]) if p else None
+        fs, base = resolve_root(self.data)
+        if fs.get_file_info(base).type == pafs.FileType.NotFound:
+            return None
+        return self.spark.read.parquet(self.data).drop("bucket")
 
-    def write_full(self, records: DataFrame, watermark: str) -> str:
-        version = f"{self.root}/version-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-        records.write.parquet(version)
-        self._set_pointer({"version": version, "watermark": watermark})
-        return version
+    def write_full(self, records: DataFrame, watermark: str) -> None:
+        records.select("*", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.data)
+        self._set_watermark(watermark)
 
-    def upsert(self, updates: DataFrame, watermark: str) -> str:
+    def upsert(self, updates: DataFrame, watermark: str) -> None:
         current = self.read()
-        merged = updates if current is None else merge_by_key(current, updates)
-        return self.write_full(merged, watermark)
+        if current is None:
+            self.write_full(updates, watermark)
+            return
+        staged_updates = updates.select("*", self._bucket())
+        touched = [r[0] for r in staged_updates.select("bucket").distinct().collect()]
+        if touched:
+            old = self.spark.read.parquet(self.data).where(F.col("bucket").isin(touched))
+            merged = merge_by_key(old, staged_updates)
+            staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
+            merged.write.partitionBy("bucket").parquet(staging)
+            (
+                self.spark.read.parquet(staging)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket")
+                .parquet(self.data)
+            )
+            fs, base = resolve_root(staging)
+            fs.delete_dir(base)
+        self._set_watermark(watermark)
 
 
 def next_watermark(node: DataFrame, since: str | datetime) -> str:

@@ -155,11 +155,15 @@ def test_incremental_upsert_law(spark, sf_dir, scratch_dir):
     assert rows_of_spark(merged) == rows_of_spark(full)
 
     table = ArticleTable(spark, os.path.join(scratch_dir, "articles"))
+    table.write_full(earlier, "2014-12-31 00:00:00")
+    assert table.watermark() == "2014-12-31 00:00:00"
     run_incremental(tables, table)
-    first_mark = table.watermark()
-    run_incremental(tables, table, since)
     assert rows_of_spark(table.read()) == rows_of_spark(full)
-    assert table.watermark() >= since and first_mark
+    assert table.watermark() >= since
+
+    fresh = ArticleTable(spark, os.path.join(scratch_dir, "first-run"))
+    run_incremental(tables, fresh)
+    assert rows_of_spark(fresh.read()) == rows_of_spark(full)
 
 
 def test_custom_component_transform_and_asset_hook(spark, scratch_dir):
