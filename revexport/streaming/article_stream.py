@@ -9,7 +9,8 @@ them all and, per micro-batch (``foreachBatch``):
 2. finds the **touched** articles: node ids of the batch's rows, plus articles whose master image
    rows name a file id that arrived in the batch;
 3. rebuilds those articles' records with the batch export (:func:`article_records`) from the log,
-   reading only the touched id buckets, so the work follows the batch, not the whole history;
+   reading only the touched id buckets (and the file-id buckets of their images), so the work
+   follows the batch, not the whole history;
 4. appends the rebuilt records to the **output change table** under the batch id.
 
 The current export is the latest record per ``nid`` in the output change table
@@ -109,13 +110,18 @@ class ArticleStreamExport:
         if not buckets:
             return
 
-        def frame(table: str) -> DataFrame:
-            part = log.where(F.col("_table") == table)
-            if table != "files":
-                part = part.where(F.col("_bucket").isin(buckets))
-            return _unwrap(table, part)
+        def frame(table: str, in_buckets) -> DataFrame:
+            return _unwrap(table, log.where((F.col("_table") == table) & F.col("_bucket").isin(in_buckets)))
 
-        tables = SourceTables.from_frames(spark, {t: frame(t) for t in ARTICLE_SOURCES}).nid_in(touched)
+        # Files are bucketed by file id: read only the buckets of the touched articles' images.
+        images = frame("content_field_master_image", buckets).join(touched, "nid", "left_semi")
+        image_fids = images.where(F.col("field_master_image_fid").isNotNull())
+        file_buckets = [
+            r[0] for r in image_fids.select(_bucket(F.col("field_master_image_fid"))).distinct().collect()
+        ]
+        frames = {t: frame(t, file_buckets if t == "files" else buckets) for t in ARTICLE_SOURCES}
+
+        tables = SourceTables.from_frames(spark, frames).nid_in(touched)
         records = article_records(tables).withColumn("_batch", F.lit(batch_id).cast("long"))
         records.write.mode("overwrite").parquet(f"{self.out_path}/_batch={batch_id}")
 
