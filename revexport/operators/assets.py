@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revexport.operators.sinks import attempt_tag, resolve_root
+from revexport.operators.sinks import attempt_tag
 from revexport.session import materialize, ship_package
+from revexport.storage import resolve_root
 
 COPIED = "copied"
 SKIPPED = "skipped"

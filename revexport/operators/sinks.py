@@ -10,17 +10,16 @@ back, so later actions never repeat the writes. Millions of small files are slow
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from revexport.session import materialize, ship_package
+from revexport.storage import resolve_root
 
 WRITTEN = "written"
 FAILED = "failed"
@@ -34,13 +33,6 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
-def resolve_root(root: str):
-    """``(filesystem, base path)`` for a local path or a filesystem URI."""
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), os.path.abspath(root)
-
-
 def attempt_tag() -> str:
     """A name part unique to the running task attempt."""
     try:

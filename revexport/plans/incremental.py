@@ -18,7 +18,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revexport.operators.sinks import resolve_root, write_file_atomically
+from revexport.operators.sinks import write_file_atomically
+from revexport.storage import resolve_root
 from revexport.plans.articles import ARTICLE_RECORDS_SQL, article_records
 from revexport.sources.tables import SourceTables
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from revexport.sources.schemas import NID_TABLES, SCHEMAS
+from revexport.storage import first_data_file, resolve_root
 
 
 class SchemaMismatch(ValueError):
@@ -35,6 +38,19 @@ def validate_schema(name: str, actual: T.StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def footer_schema(path: str) -> T.StructType | None:
+    """The schema in the footer of a Parquet table's first data file, or None when this process
+    cannot open the path (the caller then lets Spark infer it)."""
+    try:
+        fs, base = resolve_root(path)
+        data_file = first_data_file(fs, base)
+        if data_file is None:
+            return None
+        return from_arrow_schema(pq.read_schema(data_file, filesystem=fs))
+    except Exception:
+        return None
+
+
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Validate ``df`` against the declared schema of ``name`` and return its declared columns."""
     validate_schema(name, df.schema)
@@ -57,11 +73,17 @@ class SourceTables:
 
     @classmethod
     def parquet(cls, spark: SparkSession, root: str, pattern: str = "{root}/{name}.parquet") -> SourceTables:
-        """Tables stored as Parquet, one file or folder per table under ``root``."""
+        """Tables stored as Parquet, one file or folder per table under ``root``.
+
+        Each table's columns and types are checked against its declared schema from one data
+        file's footer before the table is read with the declared schema.
+        """
 
         def read(name: str) -> DataFrame:
             path = pattern.format(root=root.rstrip("/"), name=name)
-            found = spark.read.parquet(path).schema
+            found = footer_schema(path)
+            if found is None:
+                found = spark.read.parquet(path).schema
             validate_schema(name, found)
             return spark.read.schema(SCHEMAS[name]).parquet(path)
 

@@ -82,6 +82,17 @@ def test_snapshot_copies_every_row_and_rejects_drift(spark, small_dir, scratch_d
     assert not os.path.exists(out)
 
 
+def test_parquet_drift_fails_before_reading(spark, small_dir, scratch_dir):
+    files = spark.read.parquet(os.path.join(small_dir, "files.parquet"))
+    drifted = os.path.join(scratch_dir, "files.parquet")
+    files.withColumn("filesize", F.col("filesize").cast("int")).write.parquet(drifted)
+    tables = SourceTables.parquet(spark, scratch_dir)
+    with pytest.raises(SchemaMismatch, match="filesize is int"):
+        tables.table("files")
+    with pytest.raises(SchemaMismatch, match="missing column"):
+        SourceTables.parquet(spark, small_dir, pattern="{root}/node.parquet").table("files")
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
