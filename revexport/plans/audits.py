@@ -53,44 +53,48 @@ def dangling_bylines(tables: SourceTables) -> DataFrame:
     )
 
 
-def _field_counts(tables: SourceTables, name: str) -> DataFrame:
-    return tables.table(name).groupBy("nid", "vid").agg(F.count(F.lit(1)).alias("_rows"))
+def _field_row_keys(tables: SourceTables) -> DataFrame:
+    """``table, nid, vid`` of every row of every per-field table, repeated rows kept."""
+    return _union([tables.table(n).select(F.lit(n).alias("table"), "nid", "vid") for n in FIELD_TABLES])
+
+
+def _per_table(tables: SourceTables, counted: DataFrame, flag: str, name: str) -> DataFrame:
+    """One row per field table: all its rows and those with ``flag`` set, 0 for an empty table."""
+    sums = counted.groupBy("table").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.when(F.col(flag), 1).otherwise(0)).alias(name)
+    )
+    names = tables.spark.createDataFrame([(n,) for n in FIELD_TABLES], "table string")
+    return names.join(sums, "table", "left").select(
+        "table",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(name, F.lit(0)).cast("long").alias(name),
+    )
 
 
 def unreachable_fields(tables: SourceTables) -> DataFrame:
-    """Per field table: all rows, and rows of article revisions other than the exported one."""
+    """Per field table: all rows, and rows of article revisions other than the exported one.
+
+    The row keys of all field tables meet the article revisions in one join, so the revision
+    resolution is planned once, not once per table.
+    """
     revs = tables.table("content_type_article").select("nid", "vid")
     chosen = collapse_revisions(revs, tables.table("node")).select("nid", F.col("cur").alias("_cur"))
     marked = revs.join(chosen, "nid").select(
         "nid", "vid", F.coalesce(F.col("vid") != F.col("_cur"), F.lit(True)).alias("_unreachable")
     )
-    out = []
-    for name in FIELD_TABLES:
-        j = _field_counts(tables, name).join(marked, ["nid", "vid"], "left")
-        out.append(
-            j.agg(
-                F.sum("_rows").alias("rows"),
-                F.sum(F.when(F.col("_unreachable"), F.col("_rows")).otherwise(0)).alias("unreachable_rows"),
-            ).select(F.lit(name).alias("table"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-                     F.coalesce("unreachable_rows", F.lit(0)).cast("long").alias("unreachable_rows"))
-        )
-    return _union(out)
+    counted = _field_row_keys(tables).join(marked, ["nid", "vid"], "left").select(
+        "table", F.coalesce(F.col("_unreachable"), F.lit(False)).alias("_unreachable")
+    )
+    return _per_table(tables, counted, "_unreachable", "unreachable_rows")
 
 
 def orphan_fields(tables: SourceTables) -> DataFrame:
     """Per field table: all rows, and rows whose ``(nid, vid)`` is no article revision."""
     revs = tables.table("content_type_article").select("nid", "vid", F.lit(True).alias("_known"))
-    out = []
-    for name in FIELD_TABLES:
-        j = _field_counts(tables, name).join(revs, ["nid", "vid"], "left")
-        out.append(
-            j.agg(
-                F.sum("_rows").alias("rows"),
-                F.sum(F.when(F.col("_known").isNull(), F.col("_rows")).otherwise(0)).alias("orphan_rows"),
-            ).select(F.lit(name).alias("table"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-                     F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"))
-        )
-    return _union(out)
+    counted = _field_row_keys(tables).join(revs, ["nid", "vid"], "left").select(
+        "table", F.col("_known").isNull().alias("_orphan")
+    )
+    return _per_table(tables, counted, "_orphan", "orphan_rows")
 
 
 def duplicate_fields(tables: SourceTables) -> DataFrame:
