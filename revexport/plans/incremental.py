@@ -13,13 +13,12 @@ import json
 import uuid
 from datetime import datetime
 
-from pyarrow import fs as pafs
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revexport.operators.sinks import write_file_atomically
-from revexport.storage import resolve_root
+from revexport.storage import first_data_file, resolve_root
 from revexport.plans.articles import ARTICLE_RECORDS_SQL, article_records
 from revexport.sources.tables import SourceTables
 
@@ -76,16 +75,20 @@ class ArticleTable:
         write_file_atomically(fs, f"{base}/_watermark.json", json.dumps({"watermark": value}).encode("utf-8"), "mark")
 
     def read(self) -> DataFrame | None:
+        """The table's rows, or None while it holds none (no run has written a record yet)."""
         fs, base = resolve_root(self.data)
-        if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        if first_data_file(fs, base) is None:
             return None
         return self.spark.read.parquet(self.data).drop("bucket")
 
-    def write_full(self, records: DataFrame, watermark: str) -> None:
+    def write_full(self, records: DataFrame, watermark: str | None = None) -> None:
         records.select("*", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.data)
-        self._set_watermark(watermark)
+        if watermark is not None:
+            self._set_watermark(watermark)
 
-    def upsert(self, updates: DataFrame, watermark: str) -> None:
+    def upsert(self, updates: DataFrame, watermark: str | None = None) -> None:
+        """Replace rows whose ``nid`` occurs in ``updates`` and add new ones; applying the same
+        updates again leaves the table unchanged."""
         current = self.read()
         if current is None:
             self.write_full(updates, watermark)
@@ -106,7 +109,8 @@ class ArticleTable:
             )
             fs, base = resolve_root(staging)
             fs.delete_dir(base)
-        self._set_watermark(watermark)
+        if watermark is not None:
+            self._set_watermark(watermark)
 
 
 def next_watermark(node: DataFrame, since: str | datetime) -> str:

@@ -11,11 +11,12 @@ them all and, per micro-batch (``foreachBatch``):
 3. rebuilds those articles' records with the batch export (:func:`article_records`) from the log,
    reading only the touched id buckets (and the file-id buckets of their images), so the work
    follows the batch, not the whole history;
-4. appends the rebuilt records to the **output change table** under the batch id.
+4. upserts the rebuilt records into the **article table** by ``nid``
+   (:class:`revexport.plans.incremental.ArticleTable`), which rewrites only the hash buckets the
+   batch touches, so a replayed batch leaves the table as it was.
 
-The current export is the latest record per ``nid`` in the output change table
-(:func:`current_records`); after all rows have been read it equals the batch export over the
-same rows. The streaming checkpoint makes a restart resume without losing or repeating input.
+After all rows have been read the article table equals the batch export over the same rows. The
+streaming checkpoint makes a restart resume without losing or repeating input.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revexport.plans.articles import article_records
+from revexport.plans.incremental import ArticleTable
 from revexport.session import fresh_dir
 from revexport.sources.schemas import PARTITION_KEYS, SCHEMAS
 from revexport.sources.tables import SourceTables
@@ -83,7 +85,7 @@ class ArticleStreamExport:
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.log_path = f"{self.root}/log"
-        self.out_path = f"{self.root}/records"
+        self.records = ArticleTable(spark, f"{self.root}/records")
         self.checkpoint = f"{self.root}/checkpoint"
 
     def _log(self) -> DataFrame:
@@ -122,8 +124,7 @@ class ArticleStreamExport:
         frames = {t: frame(t, file_buckets if t == "files" else buckets) for t in ARTICLE_SOURCES}
 
         tables = SourceTables.from_frames(spark, frames).nid_in(touched)
-        records = article_records(tables).withColumn("_batch", F.lit(batch_id).cast("long"))
-        records.write.mode("overwrite").parquet(f"{self.out_path}/_batch={batch_id}")
+        self.records.upsert(article_records(tables))
 
     def start(self, source: Callable[[str], tuple[str, str | None]], available_now: bool = True, interval: str = "1 minute"):
         """Start the streaming query; ``available_now`` processes what has arrived, then stops."""
@@ -136,17 +137,11 @@ class ArticleStreamExport:
         return writer.start()
 
     def current(self) -> DataFrame:
-        return current_records(self.spark.read.parquet(self.out_path))
-
-
-def current_records(changes: DataFrame) -> DataFrame:
-    """The latest record per ``nid`` in an output change table."""
-    latest = Window.partitionBy("nid").orderBy(F.col("_batch").desc())
-    return (
-        changes.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", "_batch")
-    )
+        """The article records as of the last processed batch."""
+        current = self.records.read()
+        if current is None:
+            raise RuntimeError("no batch has produced article records yet")
+        return current
 
 
 def streaming_article_export(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,16 +41,16 @@ def test_streaming_export_with_late_rows_and_restart(spark, small_dir, scratch_d
         for t in step:
             shutil.copy(os.path.join(small_dir, f"{t}.parquet"), os.path.join(landing, t, "part-0.parquet"))
         export.start(source).awaitTermination()
-        seen.append(export.current().count() if os.path.exists(export.out_path) else 0)
+        seen.append(export.current().count() if export.records.read() is not None else 0)
 
     expected = article_records(SourceTables.parquet(spark, small_dir))
     assert rows_of_spark(export.current()) == rows_of_spark(expected)
     assert seen[0] == 0 and seen[1] > 0
     # A restart with nothing new reads nothing again and changes nothing.
     before = rows_of_spark(export.current())
-    batches = len(os.listdir(export.out_path))
+    batches = len(os.listdir(export.log_path))
     export.start(source).awaitTermination()
-    assert len(os.listdir(export.out_path)) == batches
+    assert len(os.listdir(export.log_path)) == batches
     assert rows_of_spark(export.current()) == before
 
 
