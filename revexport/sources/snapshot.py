@@ -8,6 +8,8 @@ their Parquet statistics. Row counts come from the written copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,40 @@ def snapshot_tables(tables: SourceTables, out_root: str, names: tuple[str, ...]
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
+def scan_summary(tables: SourceTables, names: tuple[str, ...] = tuple(SCHEMAS)) -> DataFrame:
+    """Per table: ``rows`` and the smallest and largest id (``nid``; ``fid`` for ``files``).
+
+    The id range is what partitioned reads split into strides; every table is read through its
+    declared schema, so a drifted table fails here first. One aggregate per table, unioned.
+    """
+    parts = []
+    for name in names:
+        key = F.col(PARTITION_KEYS[name])
+        parts.append(
+            tables.table(name).agg(
+                F.count(F.lit(1)).alias("rows"), F.min(key).alias("min_id"), F.max(key).alias("max_id")
+            ).select(F.lit(name).alias("table"), "rows", "min_id", "max_id")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+SOURCE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS rows, min({PARTITION_KEYS[name]}) AS min_id, "
+    f"max({PARTITION_KEYS[name]}) AS max_id FROM {name}"
+    for name in SCHEMAS
+)
+
+
 SOURCE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS \"table\", count(*) AS rows FROM {name}" for name in SCHEMAS
 )
 
 
+def source_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row counts and id ranges of all twelve source tables, read with declared schemas."""
+    return scan_summary(SourceTables.parquet(spark, sf_dir))
+
+
 def source_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validated, range-partitioned copies of all twelve source tables with their row counts."""
     return snapshot_tables(SourceTables.parquet(spark, sf_dir), fresh_dir(spark, "snapshot"))

@@ -59,6 +59,7 @@ CASES = [
     (O.document_sink, O.DOCUMENT_SINK_STATUS_SQL),
     (O.document_tree_readback, A.ARTICLE_RECORDS_SQL),
     (N.source_snapshot, N.SOURCE_ROW_COUNTS_SQL),
+    (N.source_scan, N.SOURCE_SCAN_SQL),
 ]
 
 
