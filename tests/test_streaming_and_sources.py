@@ -111,3 +111,17 @@ def test_manifest_never_reads_body_text(spark, small_dir):
     plan = _plan(asset_manifest_rows(SourceTables.parquet(spark, small_dir), "/srv/assets"))
     assert "content_field_article_text" not in plan
     assert "content_field_dek" not in plan
+
+
+def test_article_plan_shuffles_each_input_once(spark, small_dir):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(article_records(SourceTables.parquet(spark, small_dir)))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # Eleven inputs once each, plus the narrow key table by (nid, cur), by file key, and again.
+    assert plan.count("Exchange hashpartitioning") == 14
+    assert plan.count("SortMergeJoin") == 10
