@@ -16,22 +16,29 @@ them all and, per micro-batch (``foreachBatch``):
    batch touches, so a replayed batch leaves the table as it was.
 
 After all rows have been read the article table equals the batch export over the same rows. The
-streaming checkpoint makes a restart resume without losing or repeating input.
+streaming checkpoint makes a restart resume without losing or repeating input. Every
+``compact_every`` batches the change log is consolidated into one snapshot; later batches read the
+snapshot plus the batch folders after it, so their cost does not grow with the stream's age.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revexport.operators.sinks import write_file_atomically
 from revexport.plans.articles import article_records
 from revexport.plans.incremental import ArticleTable
 from revexport.session import fresh_dir
 from revexport.sources.schemas import PARTITION_KEYS, SCHEMAS
 from revexport.sources.tables import SourceTables
+from revexport.storage import resolve_root
 
 ARTICLE_SOURCES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "content_type_author")
 
@@ -81,15 +88,52 @@ def change_stream(spark: SparkSession, source: Callable[[str], tuple[str, str |
 class ArticleStreamExport:
     """The streaming export's folders and its per-batch step."""
 
-    def __init__(self, spark: SparkSession, state_root: str):
+    def __init__(self, spark: SparkSession, state_root: str, compact_every: int = 50):
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.log_path = f"{self.root}/log"
         self.records = ArticleTable(spark, f"{self.root}/records")
         self.checkpoint = f"{self.root}/checkpoint"
+        self.compact_every = compact_every
+        self._own_snapshots: list[str] = []
+
+    def _snapshot(self) -> dict | None:
+        fs, base = resolve_root(self.root)
+        try:
+            with fs.open_input_stream(f"{base}/_log_snapshot.json") as f:
+                return json.loads(f.read().decode("utf-8"))
+        except (FileNotFoundError, OSError):
+            return None
+
+    def _batch_folders(self, after: int) -> list[str]:
+        fs, base = resolve_root(self.log_path)
+        found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        ids = sorted(int(f.base_name.split("=", 1)[1]) for f in found if f.base_name.startswith("_batch="))
+        return [f"{self.log_path}/_batch={i}" for i in ids if i > after]
 
     def _log(self) -> DataFrame:
-        return self.spark.read.parquet(self.log_path)
+        """All source rows received so far: the last snapshot plus the batch folders after it."""
+        snap = self._snapshot()
+        through = snap["through"] if snap else -1
+        folders = self._batch_folders(through)
+        parts = []
+        if snap:
+            parts.append(self.spark.read.parquet(snap["path"]))
+        if folders:
+            recent = self.spark.read.option("basePath", self.log_path).parquet(*folders).drop("_batch")
+            parts.append(recent)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def compact_log(self, through: int) -> None:
+        """Consolidate the change log up to batch ``through`` into one snapshot folder."""
+        path = f"{self.root}/log-snapshot-{uuid.uuid4().hex}"
+        self._log().write.partitionBy("_table", "_bucket").parquet(path)
+        fs, base = resolve_root(self.root)
+        write_file_atomically(fs, f"{base}/_log_snapshot.json", json.dumps({"path": path, "through": through}).encode("utf-8"), "snap")
+        for old in self._own_snapshots:
+            old_fs, old_base = resolve_root(old)
+            old_fs.delete_dir(old_base)
+        self._own_snapshots = [path]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -125,6 +169,8 @@ class ArticleStreamExport:
 
         tables = SourceTables.from_frames(spark, frames).nid_in(touched)
         self.records.upsert(article_records(tables))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact_log(batch_id)
 
     def start(self, source: Callable[[str], tuple[str, str | None]], available_now: bool = True, interval: str = "1 minute"):
         """Start the streaming query; ``available_now`` processes what has arrived, then stops."""

@@ -31,7 +31,7 @@ def test_streaming_export_with_late_rows_and_restart(spark, small_dir, scratch_d
     landing = os.path.join(scratch_dir, "landing")
     for t in ARTICLE_SOURCES:
         os.makedirs(os.path.join(landing, t))
-    export = ArticleStreamExport(spark, os.path.join(scratch_dir, "state"))
+    export = ArticleStreamExport(spark, os.path.join(scratch_dir, "state"), compact_every=2)
 
     def source(table):
         return os.path.join(landing, table), None
