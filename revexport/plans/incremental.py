@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revexport.operators.sinks import write_file_atomically
-from revexport.storage import first_data_file, resolve_root
+from revexport.storage import first_data_file, pinned_layout, resolve_root
 from revexport.plans.articles import ARTICLE_RECORDS_SQL, article_records
 from revexport.sources.tables import SourceTables
 
@@ -46,18 +46,17 @@ class ArticleTable:
     """An article table kept current by incremental runs.
 
     Rows live under ``<root>/data`` partitioned by ``bucket``, a hash of ``nid`` into
-    :attr:`buckets` parts. An upsert reads only the buckets its rows fall in, merges them by
+    ``buckets`` parts (fixed when the table is first used and stored in its layout file). An upsert reads only the buckets its rows fall in, merges them by
     ``nid`` into a staging copy, and replaces just those partitions with Spark's dynamic partition
     overwrite, so a run's cost follows the change, not the table. The watermark for the next run
     is stored in ``<root>/_watermark.json`` after the data is in place.
     """
 
-    buckets = 256
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data = f"{self.root}/data"
+        self.buckets = int(pinned_layout(self.root, {"buckets": buckets})["buckets"])
 
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col("nid")), F.lit(self.buckets)).alias("bucket")

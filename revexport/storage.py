@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyarrow import fs as pafs
 
+# Target bytes of data per hash bucket when a layout is sized from its input.
+BYTES_PER_BUCKET = 128 << 20
+
 
 def resolve_root(root: str):
     """``(filesystem, base path)`` for a local path or a filesystem URI."""
@@ -29,3 +33,46 @@ def first_data_file(fs, base: str) -> str | None:
         and not any(part.startswith(("_", ".")) and "=" not in part for part in os.path.relpath(f.path, base).split("/"))
     ]
     return min(visible) if visible else None
+
+
+def total_bytes(paths: list[str]) -> int:
+    """Bytes of all files under ``paths`` (files or folders); unreadable paths count as 0."""
+    total = 0
+    for path in paths:
+        try:
+            fs, base = resolve_root(path)
+            info = fs.get_file_info(base)
+            if info.type == pafs.FileType.File:
+                total += info.size or 0
+            elif info.type == pafs.FileType.Directory:
+                found = fs.get_file_info(pafs.FileSelector(base, recursive=True))
+                total += sum(f.size or 0 for f in found if f.type == pafs.FileType.File)
+        except Exception:
+            continue
+    return total
+
+
+def buckets_for(size_bytes: int, least: int = 4, most: int = 8192) -> int:
+    """A power-of-two bucket count giving about :data:`BYTES_PER_BUCKET` per bucket."""
+    n = least
+    while n < most and n * BYTES_PER_BUCKET < size_bytes:
+        n *= 2
+    return n
+
+
+def pinned_layout(root: str, proposed: dict) -> dict:
+    """The layout stored in ``<root>/_layout.json``, written from ``proposed`` on first use.
+
+    Hash-bucketed data stays readable only with the bucket counts it was written with, so once a
+    layout is stored, later runs use it whatever they propose.
+    """
+    fs, base = resolve_root(root)
+    path = f"{base}/_layout.json"
+    try:
+        with fs.open_input_stream(path) as f:
+            return json.loads(f.read().decode("utf-8"))
+    except (FileNotFoundError, OSError):
+        fs.create_dir(base, recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(json.dumps(proposed).encode("utf-8"))
+        return proposed

@@ -38,26 +38,23 @@ from revexport.plans.incremental import ArticleTable
 from revexport.session import fresh_dir
 from revexport.sources.schemas import PARTITION_KEYS, SCHEMAS
 from revexport.sources.tables import SourceTables
-from revexport.storage import resolve_root
+from revexport.storage import buckets_for, pinned_layout, resolve_root, total_bytes
 
 ARTICLE_SOURCES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "content_type_author")
 
-# Number of id buckets of the change log; a micro-batch reads only the buckets it touches.
-LOG_BUCKETS = 64
-
 _SEP = "__"
 
 
-def _bucket(col) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(LOG_BUCKETS))
+def _bucket(col, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(col), F.lit(buckets))
 
 
-def _envelope(table: str, df: DataFrame) -> DataFrame:
+def _envelope(table: str, df: DataFrame, buckets: int) -> DataFrame:
     """Rows of one table in the shared change-log shape: table name, id bucket, prefixed columns."""
     key = PARTITION_KEYS[table]
     return df.select(
         F.lit(table).alias("_table"),
-        _bucket(F.col(key)).alias("_bucket"),
+        _bucket(F.col(key), buckets).alias("_bucket"),
         *[F.col(c).alias(f"{table}{_SEP}{c}") for c in df.columns],
     )
 
@@ -69,7 +66,7 @@ def _unwrap(table: str, log: DataFrame) -> DataFrame:
     )
 
 
-def change_stream(spark: SparkSession, source: Callable[[str], tuple[str, str | None]]) -> DataFrame:
+def change_stream(spark: SparkSession, source: Callable[[str], tuple[str, str | None]], buckets: int) -> DataFrame:
     """The union of all article source streams in change-log shape.
 
     ``source(table)`` gives the folder new files of that table land in and an optional file
@@ -81,18 +78,27 @@ def change_stream(spark: SparkSession, source: Callable[[str], tuple[str, str |
         reader = spark.readStream.schema(SCHEMAS[table])
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
-        streams.append(_envelope(table, reader.parquet(folder)))
+        streams.append(_envelope(table, reader.parquet(folder), buckets))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
 class ArticleStreamExport:
     """The streaming export's folders and its per-batch step."""
 
-    def __init__(self, spark: SparkSession, state_root: str, compact_every: int = 50):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_root: str,
+        compact_every: int = 50,
+        log_buckets: int = 64,
+        table_buckets: int = 256,
+    ):
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.log_path = f"{self.root}/log"
-        self.records = ArticleTable(spark, f"{self.root}/records")
+        layout = pinned_layout(self.root, {"log_buckets": log_buckets})
+        self.log_buckets = int(layout["log_buckets"])
+        self.records = ArticleTable(spark, f"{self.root}/records", buckets=table_buckets)
         self.checkpoint = f"{self.root}/checkpoint"
         self.compact_every = compact_every
         self._own_snapshots: list[str] = []
@@ -152,7 +158,7 @@ class ArticleStreamExport:
             .select("nid")
         )
         touched = reduce(DataFrame.unionByName, [*nid_rows, by_file]).distinct()
-        buckets = [r[0] for r in touched.select(_bucket(F.col("nid"))).distinct().collect()]
+        buckets = [r[0] for r in touched.select(_bucket(F.col("nid"), self.log_buckets)).distinct().collect()]
         if not buckets:
             return
 
@@ -163,7 +169,7 @@ class ArticleStreamExport:
         images = frame("content_field_master_image", buckets).join(touched, "nid", "left_semi")
         image_fids = images.where(F.col("field_master_image_fid").isNotNull())
         file_buckets = [
-            r[0] for r in image_fids.select(_bucket(F.col("field_master_image_fid"))).distinct().collect()
+            r[0] for r in image_fids.select(_bucket(F.col("field_master_image_fid"), self.log_buckets)).distinct().collect()
         ]
         frames = {t: frame(t, file_buckets if t == "files" else buckets) for t in ARTICLE_SOURCES}
 
@@ -175,7 +181,7 @@ class ArticleStreamExport:
     def start(self, source: Callable[[str], tuple[str, str | None]], available_now: bool = True, interval: str = "1 minute"):
         """Start the streaming query; ``available_now`` processes what has arrived, then stops."""
         writer = (
-            change_stream(self.spark, source)
+            change_stream(self.spark, source, self.log_buckets)
             .writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.checkpoint)
         )
@@ -191,8 +197,14 @@ class ArticleStreamExport:
 
 
 def streaming_article_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the streaming export over the source tables in ``sf_dir`` until all rows are read."""
-    export = ArticleStreamExport(spark, fresh_dir(spark, "article-stream"))
+    """Run the streaming export over the source tables in ``sf_dir`` until all rows are read.
+
+    Bucket counts follow the size of the sources: about 128 MB of rows per bucket.
+    """
+    size = total_bytes([f"{sf_dir}/{t}.parquet" for t in ARTICLE_SOURCES])
+    export = ArticleStreamExport(
+        spark, fresh_dir(spark, "article-stream"), log_buckets=buckets_for(size), table_buckets=buckets_for(size)
+    )
     query = export.start(lambda table: (sf_dir, f"{table}.parquet"))
     query.awaitTermination()
     return export.current()
