@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from revexport.operators.selection import paginate
 from revexport.plans.articles import article_records
@@ -72,8 +73,6 @@ def test_negative_page_is_an_error(spark):
 
 def test_deep_page_numbers_rows_without_one_task(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "nid")
-    from pyspark.sql import functions as F
-
     page = paginate(df, (F.col("nid").asc(),), offset=1234, number=200_000)
     got = sorted(r["nid"] for r in page.collect())
     assert got == list(range(1234, 5000))
@@ -101,3 +100,13 @@ def test_duplicate_field_row_keeps_one_record(spark):
 def test_null_field_row_wins(spark):
     tables = edge_tables(spark, content_field_dek=DEK + [(1, 11, None)])
     assert _by_nid(article_records(tables))[1]["description"] is None
+
+
+def test_author_offset_page_orders_null_vid_first(spark):
+    tables = edge_tables(spark)
+    everything = [(r["nid"], r["vid"]) for r in author_records(tables).collect()]
+    ordered = sorted(everything, key=lambda k: (k[0], -1 if k[1] is None else k[1]))
+    rest = [(r["nid"], r["vid"]) for r in author_records(tables, offset=1, number=None).collect()]
+    assert sorted(rest, key=lambda k: (k[0], -1 if k[1] is None else k[1])) == ordered[1:]
+    first_two = [(r["nid"], r["vid"]) for r in author_records(tables, offset=0, number=2).collect()]
+    assert sorted(first_two) == sorted(ordered[:2])
