@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,6 +25,9 @@ from revexport.storage import resolve_root
 WRITTEN = "written"
 FAILED = "failed"
 
+# Concurrent file writes per task: writes wait on storage, not on the CPU.
+IO_THREADS = 16
+
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -61,40 +65,47 @@ def write_file_atomically(fs, target: str, data: bytes, tag: str) -> None:
         raise
 
 
-def _document_writer(root: str):
+def _document_writer(root: str, threads: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = resolve_root(root)
         tag = attempt_tag()
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            texts = batch.column("json").to_pylist()
-            statuses, errors = [], []
-            for path, text in zip(paths, texts):
-                try:
-                    if path is None or text is None:
-                        raise ValueError("document has no path or no content")
-                    write_file_atomically(fs, f"{base}/{path}", text.encode("utf-8"), tag)
-                    statuses.append(WRITTEN)
-                    errors.append(None)
-                except Exception as exc:
-                    statuses.append(FAILED)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(statuses, pa.string()), pa.array(errors, pa.string())],
-                names=["path", "status", "error"],
-            )
+
+        def one(pair):
+            path, text = pair
+            try:
+                if path is None or text is None:
+                    raise ValueError("document has no path or no content")
+                write_file_atomically(fs, f"{base}/{path}", text.encode("utf-8"), tag)
+                return WRITTEN, None
+            except Exception as exc:
+                return FAILED, f"{type(exc).__name__}: {exc}"
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for batch in batches:
+                paths = batch.column("path").to_pylist()
+                texts = batch.column("json").to_pylist()
+                results = list(pool.map(one, zip(paths, texts)))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(paths, pa.string()),
+                        pa.array([r[0] for r in results], pa.string()),
+                        pa.array([r[1] for r in results], pa.string()),
+                    ],
+                    names=["path", "status", "error"],
+                )
 
     return write
 
 
-def write_document_tree(docs: DataFrame, root: str) -> DataFrame:
+def write_document_tree(docs: DataFrame, root: str, threads: int = IO_THREADS) -> DataFrame:
     """Write each ``(path, json)`` row as the whole content of ``<root>/<path>``.
 
     Returns ``path, status, error`` rows ('written' or 'failed' with the message), computed once.
-    Existing files at other paths are never touched.
+    Existing files at other paths are never touched. Each task writes with ``threads`` concurrent
+    writers.
     """
     ship_package(docs.sparkSession)
-    status = docs.select("path", "json").mapInArrow(_document_writer(root), STATUS_SCHEMA)
+    status = docs.select("path", "json").mapInArrow(_document_writer(root, threads), STATUS_SCHEMA)
     return materialize(status, docs.sparkSession, "document-status")
 
 
