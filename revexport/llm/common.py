@@ -16,6 +16,20 @@ def int_table(values: list[int]) -> Column:
     return F.from_json(F.lit("[" + ",".join(map(str, values)) + "]"), "array<bigint>")
 
 
+def member_filter(members: DataFrame, columns: list[str], bits: int = 1 << 20) -> Column:
+    """A condition on ``columns``, true for all of ``members`` and, while they are few, for few others.
+
+    It has a fixed size, one bit for each of ``bits`` hashes, and thins out a large table before a join.
+    """
+    bit = F.pmod(F.xxhash64(*columns), F.lit(bits))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("b") % 32).cast("int"))
+    words = [0] * (bits // 32)
+    for at, some in members.select(bit.alias("b")).groupBy(F.floor(F.col("b") / 32)).agg(F.bit_or(flag)).collect():
+        words[at] = some
+    found = F.get(int_table(words), F.floor(bit / 32).cast("int"))
+    return F.call_function("shiftright", found, (bit % 32).cast("int")).bitwiseAND(F.lit(1)) == 1
+
+
 def numbered(rows: DataFrame, group: str, order: list[str], name: str, buckets: int = 256) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in column ``name``.
 
