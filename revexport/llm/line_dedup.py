@@ -5,77 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revexport.llm.common import int_table, read_table
+from revexport.llm.common import int_table, member_filter, read_table
 from revexport.session import materialize
 
 SKETCH = 1 << 16
-FLAGS = 1 << 20
-NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF]+"
+PLACE = ["doc_id", "line"]
+OTHER = ["other_doc", "other_line"]
+POSTING = [*PLACE, "n", "i", "bits"]
+OTHER_POSTING = [*OTHER, "other_n", "other_i", "other_bits"]
 
 
-def line_words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), NO_WORD), lambda w: w != "")
+def word_hashes(text: Column) -> Column:
+    """A hash of every word: runs of digits, ASCII letters and characters beyond Latin punctuation, in lower case."""
+    return F.transform(F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), ""), lambda w: F.xxhash64(w))
 
 
 def rarity_ranks(docs: DataFrame, text: str) -> list[int]:
     """Rank 0 (rarest) to 65535 for each of 2^16 hash buckets of words, by their count in all documents."""
-    words = docs.select(F.explode(line_words(F.col(text))).alias("w"))
-    counts = dict.fromkeys(range(SKETCH), 0) | {
-        r[0]: r[1] for r in words.groupBy(F.pmod(F.xxhash64("w"), F.lit(SKETCH)).alias("b")).count().collect()
-    }
+    hashes = docs.select(F.explode(word_hashes(F.col(text))).alias("h"))
+    counts = dict.fromkeys(range(SKETCH), 0) | {r[0]: r[1] for r in hashes.groupBy(F.pmod("h", F.lit(SKETCH)).alias("b")).count().collect()}
     ranks = [0] * SKETCH
     for rank, b in enumerate(sorted(counts, key=counts.__getitem__)):
         ranks[b] = rank
     return ranks
 
 
-def line_sets(docs: DataFrame, ranks: list[int], min_words: int, key: str, text: str) -> DataFrame:
-    """Each line with enough words as a sorted set of numbers, rare words first.
+def word_sets(lines: DataFrame, ranks: list[int]) -> DataFrame:
+    """Lines (``doc_id``, ``line``, ``body``) with their sets of words as sorted numbers, rare words first.
 
     A word's number holds its rarity rank in the upper 16 bits and 48 bits of its hash below.
     """
     table = int_table(ranks)
-
-    def number(w: Column) -> Column:
-        h = F.xxhash64(w)
-        rank = F.get(table, F.pmod(h, F.lit(SKETCH)).cast("int")) - SKETCH // 2
-        return F.shiftleft(rank, 48).bitwiseOR(F.shiftrightunsigned(h, 16))
-
-    lines = docs.select(F.col(key).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "body"))
-    words = lines.select("doc_id", "line", F.sort_array(F.array_distinct(F.transform(line_words(F.col("body")), number))).alias("words"))
-    return words.where(F.size("words") >= min_words).withColumn("line_key", F.xxhash64("words"))
-
-
-def overlap_needed(a: Column, b: Column, similarity: float) -> Column:
-    """The common words that two sets of these sizes need for the Jaccard similarity."""
-    return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - 1e-9)
+    rank = lambda h: F.get(table, F.pmod(h, F.lit(SKETCH)).cast("int")) - SKETCH // 2
+    number = lambda h: F.shiftleft(rank(h), 48).bitwiseOR(F.shiftrightunsigned(h, 16))
+    # As output of a generator, the set is computed once and not again in each later filter.
+    return lines.select(*PLACE, F.explode(F.array(F.sort_array(F.transform(F.array_distinct(word_hashes(F.col("body"))), number)))).alias("words"))
 
 
 def promising(similarity: float) -> Column:
-    """Length and positional filters for two postings of one word (``n`` words, word at ``i``)."""
+    """Length, positional and bitmap filters for two postings of one word (``n`` words, word at ``i``).
+
+    Sets that match differ in few words, and so do their bitmaps, which hold one bit for each word.
+    """
     n, i, m, j = (F.col(c) for c in ("n", "i", "other_n", "other_i"))
     long_enough = F.least(n, m) >= F.greatest(n, m) * similarity - 1e-9
-    return long_enough & (1 + F.least(n - i, m - j) - 1 + F.least(i, j) >= overlap_needed(n, m, similarity))
-
-
-def key_flags(keys: DataFrame) -> Column:
-    """A fixed-size filter for ``line_key``: true for all of ``keys`` and for few others while they are few."""
-    bit = F.pmod(F.col("line_key"), F.lit(FLAGS))
-    words = [0] * (FLAGS // 32)
-    for at, bits in keys.select(bit.alias("b")).groupBy(F.floor(F.col("b") / 32)).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("b") % 32).cast("int")))).collect():
-        words[at] = bits
-    found = F.get(int_table(words), F.floor(bit / 32).cast("int"))
-    return F.call_function("shiftright", found, (bit % 32).cast("int")).bitwiseAND(F.lit(1)) == 1
-
-
-def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose word sets reach the similarity, with the words fetched for candidates only."""
-    wanted = pairs.select(F.explode(F.array("line_key", "other_key")).alias("line_key")).distinct()
-    words = sets.where(key_flags(wanted)).select("line_key", "words").join(wanted, "line_key", "left_semi")
-    words = materialize(words.groupBy("line_key").agg(F.first("words").alias("words")), sets.sparkSession, "line-words")
-    both = pairs.join(words, "line_key").join(words.select(F.col("line_key").alias("other_key"), F.col("words").alias("other_words")), "other_key")
-    common = F.size(F.array_intersect("words", "other_words"))
-    return both.where(common >= (F.size("words") + F.size("other_words") - common) * F.lit(similarity) - 1e-9).select("line_key", "other_key")
+    needed = F.ceil((n + m) * F.lit(similarity / (1 + similarity)) - 1e-9)
+    differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    close = differing <= (n + m) * F.lit((1 - similarity) / (1 + similarity)) + 1e-9
+    return long_enough & (F.least(n - i, m - j) + F.least(i, j) >= needed) & close
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,47 +62,55 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     Two lines match if the Jaccard similarity of their sets of words is at least ``similarity``. Lines
     with fewer than ``min_words`` different words always stay. Equal sets are joined once, whatever
     their number. Words are ordered from rare to common, and only a line's first words, of which
-    any match must share one, are indexed. A line is first compared with the earliest line under each
-    such word, and only those that find no match there with the others, so a group of many near copies
-    costs a few comparisons each.
+    any match must share one, are indexed. Length, positional and bitmap filters thin out the pairs before
+    their words are compared. A line is first compared with the earliest line under each indexed word, and
+    only those that find no match there with the others, so a group of many near copies costs a few
+    comparisons each.
 
     Returns one row per document: ``doc_id``, ``n_lines`` (0 for NULL texts) and ``removed_lines``, the
-    numbers from 0 of lines to remove. Documents with equal ids count as one. Further columns are ignored.
+    numbers from 0 of lines to remove. Documents with equal ids count as one; those with a NULL id keep
+    all lines and are not compared. Further columns are ignored.
     """
     spark = docs.sparkSession
-    sets = line_sets(docs, rarity_ranks(docs, text), min_words, key, text)
-    prefix = F.size("words") - F.ceil(F.size("words") * F.lit(similarity) - 1e-9) + 1
-    lines = materialize(
-        sets.select("doc_id", "line", "line_key", F.size("words").alias("n"), F.slice("words", F.lit(1), prefix.cast("int")).alias("prefix")), spark, "lines"
+    ranks = rarity_ranks(docs, text)
+    known = docs.where(F.col(key).isNotNull())
+    bodies = known.select(F.col(key).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "body"))
+    n = F.size("words")
+    indexed = (n - F.ceil(n * F.lit(similarity) - 1e-9) + 1).cast("int")
+    bitmap = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    lines = word_sets(bodies, ranks).where(n >= min_words).select(
+        *PLACE, F.xxhash64("words").alias("line_key"), n.alias("n"), bitmap.alias("bits"), F.slice("words", F.lit(1), indexed).alias("prefix")
     )
-    postings = lines.select("doc_id", "line_key", "n", F.posexplode("prefix").alias("i", "word")).groupBy("word", "line_key", "n", "i").agg(F.min("doc_id").alias("doc"))
+    lines = materialize(lines, spark, "lines")
+    first = lines.groupBy("line_key").agg(F.min(F.struct(*PLACE)).alias("first"))
+    sets = lines.join(first, "line_key").where(F.struct(*PLACE) == F.col("first"))
+    postings = sets.select(*PLACE, "n", "bits", F.posexplode("prefix").alias("i", "word"))
     under = Window.partitionBy("word")
-    lead = F.min(F.struct("doc", "line_key", "n", "i")).over(under)
-    shared = postings.withColumns({"lead": lead, "size": F.count(F.lit(1)).over(under)}).where("size > 1")
-    shared = materialize(shared, spark, "shared-words")
-    first = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-
-    def later(pairs: DataFrame) -> DataFrame:
-        """The later line of each verified pair."""
-        ordered = verified(pairs, sets, similarity).join(first, "line_key").join(
-            first.select(F.col("line_key").alias("other_key"), F.col("first").alias("other_first")), "other_key"
-        )
-        return ordered.select(F.when(F.col("first") > F.col("other_first"), F.col("line_key")).otherwise(F.col("other_key")).alias("line_key")).distinct()
-
-    leaders = shared.select("line_key", "n", "i", F.col("lead.line_key").alias("other_key"), F.col("lead.n").alias("other_n"), F.col("lead.i").alias("other_i"))
-    pairs = materialize(leaders.where("line_key <> other_key").where(promising(similarity)).select("line_key", "other_key").distinct(), spark, "line-pairs")
-    matched = materialize(later(pairs), spark, "near-lines")
-    others = shared.select("word", F.col("line_key").alias("other_key"), F.col("n").alias("other_n"), F.col("i").alias("other_i"), F.col("doc").alias("other_doc"))
-    seekers = shared.where("size > 2 and line_key <> lead.line_key").join(matched, "line_key", "left_anti")
-    rest = seekers.join(others, "word").where("other_doc <= doc and other_key <> line_key and other_key <> lead.line_key").where(promising(similarity))
-    rest = materialize(rest.select("line_key", "other_key").distinct(), spark, "line-pairs")
-    near = matched.unionByName(later(rest)).distinct().withColumn("near", F.lit(True))
-    marked = lines.join(first, "line_key").join(near, "line_key", "left").where(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))
-    removed = marked.groupBy(F.col("doc_id").alias("_doc")).agg(F.array_sort(F.collect_list("line")).alias("removed"))
-    n_lines = F.coalesce(F.size(F.split(F.col(text), "\n")), F.lit(0))
-    return docs.select(F.col(key).alias("doc_id"), F.when(F.col(text).isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines")).join(
-        removed, F.col("doc_id").eqNullSafe(F.col("_doc")), "left"
-    ).select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
+    lead = F.min(F.struct(*POSTING)).over(under)
+    shared = materialize(postings.withColumns({"lead": lead, "size": F.count(F.lit(1)).over(under)}).where("size > 1"), spark, "shared-words")
+
+    def with_match(pairs: DataFrame) -> DataFrame:
+        """Lines (first of their set) that match the earlier line of one of their pairs."""
+        close = materialize(pairs.where(later & promising(similarity)).select(*PLACE, *OTHER).distinct(), spark, "line-pairs")
+        wanted = close.select(*PLACE).union(close.select(*OTHER)).distinct()
+        words = materialize(word_sets(bodies.where(member_filter(wanted, PLACE)), ranks).join(wanted, PLACE, "left_semi"), spark, "line-words")
+        both = close.join(words, PLACE).join(words.toDF(*OTHER, "other_words"), OTHER)
+        common = F.size(F.array_intersect("words", "other_words"))
+        equal = common >= (F.size("words") + F.size("other_words") - common) * F.lit(similarity) - 1e-9
+        return materialize(both.where(equal).select(*PLACE).distinct(), spark, "near-lines")
+
+    later = F.struct(*PLACE) > F.struct(*OTHER)
+    led = [F.col(f"lead.{c}").alias(o) for c, o in zip(POSTING, OTHER_POSTING, strict=True)]
+    matched = with_match(shared.select(*POSTING, *led))
+    others = shared.select("word", *[F.col(c).alias(o) for c, o in zip(POSTING, OTHER_POSTING, strict=True)])
+    seekers = shared.where("size > 2").join(matched, PLACE, "left_anti").select("word", *POSTING)
+    near = matched.union(with_match(seekers.join(others, "word"))).distinct()
+    near = near.select(F.struct(*PLACE).alias("first"), F.lit(True).alias("near"))
+    repeats = lines.select(*PLACE, "line_key").join(first, "line_key").join(near, "first", "left").where(F.col("near") | (F.struct(*PLACE) != F.col("first")))
+    removed = repeats.groupBy(F.col("doc_id").alias("_doc")).agg(F.array_sort(F.collect_set("line")).alias("removed"))
+    n_lines = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(F.col(text), "\n"))).cast("long")
+    counted = docs.select(F.col(key).alias("doc_id"), n_lines.alias("n_lines"))
+    return counted.join(removed, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
 
 
 def without_lines(text: Column, removed: Column) -> Column:
