@@ -30,15 +30,16 @@ def member_filter(members: DataFrame, columns: list[str], bits: int = 1 << 20) -
     return F.call_function("shiftright", found, (bit % 32).cast("int")).bitwiseAND(F.lit(1)) == 1
 
 
-def numbered(rows: DataFrame, group: str, order: list[str], name: str, buckets: int = 256) -> DataFrame:
+def numbered(rows: DataFrame, group: str, order: list[str], name: str, buckets: int = 256, bucket: Column | None = None) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in column ``name``.
 
     A group may hold most of all rows, so it is never brought together: rows are dealt into
     ``buckets`` by a hash of ``order``, numbered within their bucket, and shifted by the sizes of
     the group's earlier buckets. NULL groups are numbered like any other. ``order`` must tell rows
-    apart for the numbering to be the same on every run; equal rows get different numbers.
+    apart for the numbering to be the same on every run; equal rows get different numbers. With a
+    ``bucket`` of the caller's, numbers follow the buckets' own order.
     """
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)) if bucket is None else bucket)
     sizes = dealt.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_group", "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
@@ -49,3 +50,13 @@ def numbered(rows: DataFrame, group: str, order: list[str], name: str, buckets:
         .withColumn(name, F.col("_start") + F.col("_within"))
         .drop("_bucket", "_within", "_group", "_of", "_start")
     )
+
+
+def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``keys``; rows with a NULL key stay.
+
+    Only rows that a fixed-size filter takes for members are shuffled, so few wide rows move while
+    few are to go.
+    """
+    suspect = member_filter(keys, [key])
+    return rows.where(~suspect).unionByName(rows.where(suspect).join(keys.select(key), key, "left_anti").select(*rows.columns))

@@ -110,11 +110,11 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
 def score_documents(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The probability that each text is toxic, learnt from ``labels`` (``key``, ``toxic`` 0 or 1).
 
-    Only labels for which ``learn`` holds are used, at most :data:`TRAIN_ROWS` of them (those of the
+    Adds ``_toxicity`` to every row of ``docs``, NULL and empty texts included. Only labels for which ``learn`` holds are used, at most :data:`TRAIN_ROWS` of them (those of the
     smallest key hash). Half of them teach the lexicon, three tenths the trees, the rest the
-    calibration. Returns ``doc_id`` and ``score`` for every row, NULL and empty texts included. If
-    the labels don't hold both classes in each part, every text gets the share of toxic labels. Labels
-    that are NULL are ignored; an empty table gives an empty result. Further columns are ignored.
+    calibration. If the labels don't hold both classes in each part, every text gets the share of toxic
+    labels. Labels that are NULL are ignored; repeated rows get equal scores; an empty table gives an empty
+    result. Further columns stay as they are.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -127,23 +127,22 @@ def score_documents(docs: DataFrame, labels: DataFrame, learn: Column, key: str
     held = lambda parts, toxic: sum(split.get((p, toxic), 0) for p in parts)
     if not all(held(parts, toxic) for parts in (range(5, 8), range(8, 10)) for toxic in (0, 1)):
         bad, good = held(range(10), 1), held(range(10), 0)
-        return docs.select(F.col(key).alias("doc_id"), F.lit((bad + 0.5) / (bad + good + 1)).alias("score"))
+        return docs.withColumn("_toxicity", F.lit((bad + 0.5) / (bad + good + 1)))
     lexicon = learn_lexicon(train.where("part < 5"))
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            b["x"] = [features(t, lexicon) for t in b.pop("text")]
-            yield b
-
-    known = train.where("part >= 5").mapInPandas(measure, "toxic int, part int, x array<double>").withColumn("features", array_to_vector("x"))
-    known = materialize(known.drop("x"), spark, "toxic-features")
-    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=7).fit(known.where("part < 8"))
-    margins = lambda rows: trees.transform(rows).withColumn("margin", vector_to_array("rawPrediction")[1])
-    steps = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="calibrated").fit(margins(known.where("part >= 8")).select("toxic", "margin"))
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInPandas(measure, f"doc_id {docs.schema[key].dataType.simpleString()}, x array<double>")
-    scored = steps.transform(margins(rows.withColumn("features", array_to_vector("x"))))
+    @F.pandas_udf("array<double>")
+    def measure(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: features(t, lexicon))
+
+    known = materialize(train.where("part >= 5").select("toxic", "part", array_to_vector(measure("text")).alias("_features")), spark, "toxic-features")
+    trees = GBTClassifier(featuresCol="_features", labelCol="toxic", predictionCol="_class", maxIter=20, maxDepth=3, stepSize=0.2, seed=7)
+    model = trees.fit(known.where("part < 8")).setRawPredictionCol("_margins").setProbabilityCol("_odds")
+    margins = lambda rows: model.transform(rows).withColumn("_margin", vector_to_array("_margins")[1])
+    steps = IsotonicRegression(labelCol="toxic", featuresCol="_margin", predictionCol="_calibrated").fit(margins(known.where("part >= 8")).select("toxic", "_margin"))
+    scored = steps.transform(margins(docs.withColumn("_features", array_to_vector(measure(text)))))
     # The steps of the calibration tie many texts; a hundredth of the trees' own probability orders them.
-    return scored.select("doc_id", (0.99 * F.col("calibrated") + 0.01 / (1 + F.exp(-2 * F.col("margin")))).alias("score"))
+    score = 0.99 * F.col("_calibrated") + 0.01 / (1 + F.exp(-2 * F.col("_margin")))
+    return scored.select(*docs.columns, score.alias("_toxicity"))
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -153,5 +152,6 @@ def held_out(key: str = "doc_id") -> Column:
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity score and whether it reaches :data:`THRESHOLD`."""
-    scores = score_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), ~held_out())
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scores = score_documents(docs, read_table(spark, sf_dir, "labels"), ~held_out()).withColumnRenamed("_toxicity", "score")
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
