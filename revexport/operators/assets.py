@@ -73,18 +73,19 @@ class _SourceStores:
 
     def __init__(self):
         self._local = pafs.LocalFileSystem()
-        self._cache: dict[str, tuple[pafs.FileSystem, int]] = {}
+        self._cache: dict[str, tuple[pafs.FileSystem, str]] = {}
 
     def open(self, src: str):
-        """``(filesystem, path)`` of a source; the path is a suffix of the URI for one authority."""
+        """``(filesystem, path)`` of a source. Names are taken as they are, with ``%`` and spaces."""
         if "://" not in src:
             return self._local, src
-        key = "/".join(src.split("/", 3)[:3])
-        if key not in self._cache:
-            fs, path = pafs.FileSystem.from_uri(src)
-            self._cache[key] = (fs, len(src) - len(path))
-        fs, offset = self._cache[key]
-        return fs, src[offset:]
+        scheme, _, authority, name = src.split("/", 3)
+        root = f"{scheme}//{authority}/"
+        if root not in self._cache:
+            fs, path = pafs.FileSystem.from_uri(root)
+            self._cache[root] = (fs, path.rstrip("/"))
+        fs, base = self._cache[root]
+        return fs, f"{base}/{name}"
 
 
 def _place(fs, tmp: str, target: str) -> bool:

@@ -1,11 +1,8 @@
 """Selection of records by page: offset and count over a total order.
 
-Pages are taken on the narrow key table, before wide columns are attached. A shallow page
-(``offset + number`` up to :data:`TOP_K_LIMIT`) is a top-k: each partition keeps its first
-``offset + number`` rows and one task merges them. A deep page, or an offset without a count,
-numbers rows instead: the keys are range-partitioned, each range is counted (one row per
-partition reaches the driver), and every row gets its global position from its range's start
-plus its rank inside the range. No task ever holds more than one range.
+Pages of any size are cut in one way. The rows are range-partitioned and written once, each range is
+counted (one row per partition is broadcast), and every row gets its position from its range's start
+plus its rank inside the range. No task holds more than one range.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TOP_K_LIMIT = 100_000
+from revexport.session import materialize
 
 
 def check_page(offset: int | None, number: int | None) -> tuple[int, int | None]:
@@ -29,7 +26,8 @@ def with_position(df: DataFrame, order: Sequence[Column], partitions: int | None
     """``df`` with ``_position``: the 0-based index of each row in ``order`` (a total order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Range boundaries come from a sample, so counts and ranks must use the same written copy.
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()), spark, "page-keys")
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     starts = sizes.select(
         "_range",
@@ -50,8 +48,6 @@ def paginate(df: DataFrame, order: Sequence[Column], offset: int | None = 0, num
     offset, number = check_page(offset, number)
     if number == 0:
         return df.limit(0)
-    if number is not None and offset + number <= TOP_K_LIMIT:
-        return df.orderBy(*order).offset(offset).limit(number) if offset else df.orderBy(*order).limit(number)
     if offset == 0 and number is None:
         return df
     positioned = with_position(df, order)

@@ -97,21 +97,22 @@ def _document_writer(root: str, threads: int):
     return write
 
 
-def write_document_tree(docs: DataFrame, root: str, threads: int = IO_THREADS) -> DataFrame:
+def write_document_tree(docs: DataFrame, root: str, threads: int = IO_THREADS, partitions: int | None = None) -> DataFrame:
     """Write each ``(path, json)`` row as the whole content of ``<root>/<path>``.
 
     Returns ``path, status, error`` rows ('written' or 'failed' with the message), computed once.
     Existing files at other paths are never touched. Each task writes with ``threads`` concurrent
-    writers.
+    writers, and documents are spread over ``partitions`` tasks by their paths.
     """
     ship_package(docs.sparkSession)
-    status = docs.select("path", "json").mapInArrow(_document_writer(root, threads), STATUS_SCHEMA)
+    n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    status = docs.select("path", "json").repartition(n, "path").mapInArrow(_document_writer(root, threads), STATUS_SCHEMA)
     return materialize(status, docs.sparkSession, "document-status")
 
 
 def write_document_table(docs: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write documents as a table partitioned by component: the sink for very large exports."""
-    docs.write.mode("overwrite").partitionBy("component").format(fmt).save(path)
+    docs.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("component").format(fmt).save(path)
 
 
 def read_document_tree(spark, root: str, schema: T.StructType) -> DataFrame:

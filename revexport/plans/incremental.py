@@ -66,7 +66,7 @@ class ArticleTable:
         try:
             with fs.open_input_stream(f"{base}/_watermark.json") as f:
                 return json.loads(f.read().decode("utf-8"))["watermark"]
-        except (FileNotFoundError, OSError):
+        except FileNotFoundError:
             return None
 
     def _set_watermark(self, value: str) -> None:
@@ -81,7 +81,7 @@ class ArticleTable:
         return self.spark.read.parquet(self.data).drop("bucket")
 
     def write_full(self, records: DataFrame, watermark: str | None = None) -> None:
-        records.select("*", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.data)
+        records.select("*", self._bucket()).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(self.data)
         if watermark is not None:
             self._set_watermark(watermark)
 
@@ -113,10 +113,12 @@ class ArticleTable:
 
 
 def next_watermark(node: DataFrame, since: str | datetime) -> str:
-    """The largest ``changed`` at or after ``since`` (or ``since`` itself when nothing changed)."""
-    row = node.where(F.col("changed") >= F.lit(since).cast("timestamp")).agg(F.max("changed")).first()
-    latest = row[0] if row else None
-    return str(latest) if latest is not None else str(since)
+    """The largest ``changed`` at or after ``since`` (or ``since`` itself when nothing changed).
+
+    Spark writes it as text with its zone offset, so it names the same instant in every time zone.
+    """
+    latest = F.date_format(F.max("changed"), "yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
+    return node.where(F.col("changed") >= F.lit(since).cast("timestamp")).agg(latest).first()[0] or str(since)
 
 
 def run_incremental(tables: SourceTables, table: ArticleTable, since: str | None = None) -> DataFrame:

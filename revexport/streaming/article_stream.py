@@ -17,8 +17,8 @@ them all and, per micro-batch (``foreachBatch``):
 
 After all rows have been read the article table equals the batch export over the same rows. The
 streaming checkpoint makes a restart resume without losing or repeating input. Every
-``compact_every`` batches the change log is consolidated into one snapshot; later batches read the
-snapshot plus the batch folders after it, so their cost does not grow with the stream's age.
+``compact_every`` batches the change log is merged into one folder, without rewriting what earlier
+merges wrote; later batches read the merged folders plus the batch folders after them.
 """
 
 from __future__ import annotations
@@ -38,12 +38,16 @@ from revexport.plans.incremental import ArticleTable
 from revexport.session import fresh_dir
 from revexport.sources.schemas import PARTITION_KEYS, SCHEMAS
 from revexport.sources.tables import SourceTables
-from revexport.storage import buckets_for, pinned_layout, resolve_root, total_bytes
+from revexport.storage import pinned_layout, resolve_root
 
 ARTICLE_SOURCES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "content_type_author")
 
 _SEP = "__"
 
+# Tables with one row per key: of several versions received, the one of the latest batch counts, then
+# the one with the latest time.
+_VERSIONED: dict[str, tuple[str, str | None]] = {"node": ("nid", "changed"), "files": ("fid", "timestamp"), "content_type_article": ("vid", None)}
+
 
 def _bucket(col, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets))
@@ -66,6 +70,17 @@ def _unwrap(table: str, log: DataFrame) -> DataFrame:
     )
 
 
+def _current(table: str, log: DataFrame) -> DataFrame:
+    """One table's rows as they stand now: the latest version of each row with a unique key."""
+    if table not in _VERSIONED:
+        return _unwrap(table, log)
+    key, time = _VERSIONED[table]
+    column = lambda name: F.col(f"{table}{_SEP}{name}")
+    row = F.struct(*[column(f.name).alias(f.name) for f in SCHEMAS[table].fields])
+    version = F.struct(F.col("_batch"), *([column(time)] if time else []), row.alias("row"))
+    return log.where(F.col("_table") == table).groupBy(column(key)).agg(F.max(version).alias("v")).select("v.row.*")
+
+
 def change_stream(spark: SparkSession, source: Callable[[str], tuple[str, str | None]], buckets: int) -> DataFrame:
     """The union of all article source streams in change-log shape.
 
@@ -101,14 +116,13 @@ class ArticleStreamExport:
         self.records = ArticleTable(spark, f"{self.root}/records", buckets=table_buckets)
         self.checkpoint = f"{self.root}/checkpoint"
         self.compact_every = compact_every
-        self._own_snapshots: list[str] = []
 
     def _snapshot(self) -> dict | None:
         fs, base = resolve_root(self.root)
         try:
             with fs.open_input_stream(f"{base}/_log_snapshot.json") as f:
                 return json.loads(f.read().decode("utf-8"))
-        except (FileNotFoundError, OSError):
+        except FileNotFoundError:
             return None
 
     def _batch_folders(self, after: int) -> list[str]:
@@ -117,29 +131,32 @@ class ArticleStreamExport:
         ids = sorted(int(f.base_name.split("=", 1)[1]) for f in found if f.base_name.startswith("_batch="))
         return [f"{self.log_path}/_batch={i}" for i in ids if i > after]
 
+    def _batches(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", self.log_path).parquet(*folders)
+
     def _log(self) -> DataFrame:
-        """All source rows received so far: the last snapshot plus the batch folders after it."""
+        """All source rows received so far: the merged folders plus the batch folders after them."""
         snap = self._snapshot()
         through = snap["through"] if snap else -1
         folders = self._batch_folders(through)
         parts = []
         if snap:
-            parts.append(self.spark.read.parquet(snap["path"]))
+            parts += [self.spark.read.parquet(path) for path in snap["paths"]]
         if folders:
-            recent = self.spark.read.option("basePath", self.log_path).parquet(*folders).drop("_batch")
-            parts.append(recent)
+            parts.append(self._batches(folders))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def compact_log(self, through: int) -> None:
-        """Consolidate the change log up to batch ``through`` into one snapshot folder."""
-        path = f"{self.root}/log-snapshot-{uuid.uuid4().hex}"
-        self._log().write.partitionBy("_table", "_bucket").parquet(path)
+        """Merge the batch folders since the last merge, up to batch ``through``, into one folder."""
+        merged = self._snapshot() or {"paths": [], "through": -1}
+        folders = [f for f in self._batch_folders(merged["through"]) if int(f.rsplit("=", 1)[1]) <= through]
+        if not folders:
+            return
+        path = f"{self.root}/log-merged-{uuid.uuid4().hex}"
+        self._batches(folders).write.partitionBy("_table", "_bucket").parquet(path)
+        pointer = {"paths": [*merged["paths"], path], "through": through}
         fs, base = resolve_root(self.root)
-        write_file_atomically(fs, f"{base}/_log_snapshot.json", json.dumps({"path": path, "through": through}).encode("utf-8"), "snap")
-        for old in self._own_snapshots:
-            old_fs, old_base = resolve_root(old)
-            old_fs.delete_dir(old_base)
-        self._own_snapshots = [path]
+        write_file_atomically(fs, f"{base}/_log_snapshot.json", json.dumps(pointer).encode("utf-8"), "snap")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -163,7 +180,7 @@ class ArticleStreamExport:
             return
 
         def frame(table: str, in_buckets) -> DataFrame:
-            return _unwrap(table, log.where((F.col("_table") == table) & F.col("_bucket").isin(in_buckets)))
+            return _current(table, log.where((F.col("_table") == table) & F.col("_bucket").isin(in_buckets)))
 
         # Files are bucketed by file id: read only the buckets of the touched articles' images.
         images = frame("content_field_master_image", buckets).join(touched, "nid", "left_semi")
@@ -196,15 +213,12 @@ class ArticleStreamExport:
         return current
 
 
-def streaming_article_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_article_export(spark: SparkSession, sf_dir: str, buckets: int = 8) -> DataFrame:
     """Run the streaming export over the source tables in ``sf_dir`` until all rows are read.
 
-    Bucket counts follow the size of the sources: about 128 MB of rows per bucket.
+    ``buckets`` should give about 128 MB of source rows per bucket.
     """
-    size = total_bytes([f"{sf_dir}/{t}.parquet" for t in ARTICLE_SOURCES])
-    export = ArticleStreamExport(
-        spark, fresh_dir(spark, "article-stream"), log_buckets=buckets_for(size), table_buckets=buckets_for(size)
-    )
+    export = ArticleStreamExport(spark, fresh_dir(spark, "article-stream"), log_buckets=buckets, table_buckets=buckets)
     query = export.start(lambda table: (sf_dir, f"{table}.parquet"))
     query.awaitTermination()
     return export.current()

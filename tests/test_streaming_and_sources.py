@@ -125,3 +125,31 @@ def test_article_plan_shuffles_each_input_once(spark, small_dir):
     # Eleven inputs once each, plus the narrow key table by (nid, cur), by file key, and again.
     assert plan.count("Exchange hashpartitioning") == 14
     assert plan.count("SortMergeJoin") == 10
+
+
+def test_streaming_export_follows_updated_node_and_file_rows(spark, small_dir, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    for t in ARTICLE_SOURCES:
+        os.makedirs(os.path.join(landing, t))
+        shutil.copy(os.path.join(small_dir, f"{t}.parquet"), os.path.join(landing, t, "part-0.parquet"))
+    export = ArticleStreamExport(spark, os.path.join(scratch_dir, "state"), compact_every=1, log_buckets=4, table_buckets=4)
+
+    def source(table):
+        return os.path.join(landing, table), None
+
+    export.start(source).awaitTermination()
+    tables = SourceTables.parquet(spark, small_dir)
+    revised = tables.table("content_type_article").groupBy("nid").agg(F.min("vid").alias("first"), F.max("vid").alias("last")).where("first < last")
+    nodes = tables.table("node").join(revised, "nid")
+    other = F.when(F.col("vid") == F.col("last"), F.col("first")).otherwise(F.col("last"))
+    nodes = nodes.withColumns({"vid": other, "title": F.lit("new title")}).select(tables.table("node").columns)
+    files = tables.table("files").withColumn("filename", F.concat(F.lit("new "), "filename"))
+    for name, rows in (("node", nodes), ("files", files)):
+        rows.coalesce(1).write.mode("append").parquet(os.path.join(landing, name))
+    export.start(source).awaitTermination()
+
+    kept = tables.table("node").join(nodes, "nid", "left_anti").unionByName(nodes)
+    frames = {t: tables.table(t) for t in ARTICLE_SOURCES} | {"node": kept, "files": files}
+    expected = article_records(SourceTables.from_frames(spark, frames))
+    assert expected.where("title = 'new title'").count() > 0
+    assert rows_of_spark(export.current()) == rows_of_spark(expected)
