@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 
+import pandas as pd
 import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from revexport.session import ship_package
 from revexport.sources.schemas import NID_TABLES, SCHEMAS
 from revexport.storage import first_data_file, resolve_root
 
@@ -51,6 +55,29 @@ def footer_schema(path: str) -> T.StructType | None:
         return None
 
 
+def check_every_file(spark: SparkSession, name: str, path: str) -> None:
+    """Check the footers of all files of a table stored as a folder, on the executors.
+
+    Spark reads a column that one file lacks as NULLs, so each file must have all of them.
+    """
+    fs, base = resolve_root(path)
+    if fs.get_file_info(base).type != pafs.FileType.Directory:
+        return
+    ship_package(spark)
+
+    def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch["path"]:
+                store, at = resolve_root(re.sub("^file:/+", "/", file))
+                found = schema_differences(name, from_arrow_schema(pq.read_schema(at, filesystem=store)))
+                if found:
+                    yield pd.DataFrame({"file": [file], "problems": ["; ".join(found)]})
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(path).select("path")
+    for bad in files.mapInPandas(differences, "file string, problems string").limit(1).collect():
+        raise SchemaMismatch(f"{name}: {bad.problems} (in {bad.file})")
+
+
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Validate ``df`` against the declared schema of ``name`` and return its declared columns."""
     validate_schema(name, df.schema)
@@ -75,16 +102,18 @@ class SourceTables:
     def parquet(cls, spark: SparkSession, root: str, pattern: str = "{root}/{name}.parquet") -> SourceTables:
         """Tables stored as Parquet, one file or folder per table under ``root``.
 
-        Each table's columns and types are checked against its declared schema from one data
-        file's footer before the table is read with the declared schema.
+        The columns and types in the footer of every data file are checked against the table's
+        declared schema before the table is read with it.
         """
 
         def read(name: str) -> DataFrame:
             path = pattern.format(root=root.rstrip("/"), name=name)
             found = footer_schema(path)
             if found is None:
-                found = spark.read.parquet(path).schema
-            validate_schema(name, found)
+                validate_schema(name, spark.read.parquet(path).schema)
+            else:
+                validate_schema(name, found)
+                check_every_file(spark, name, path)
             return spark.read.schema(SCHEMAS[name]).parquet(path)
 
         return cls(spark, read)

@@ -153,3 +153,14 @@ def test_streaming_export_follows_updated_node_and_file_rows(spark, small_dir, s
     expected = article_records(SourceTables.from_frames(spark, frames))
     assert expected.where("title = 'new title'").count() > 0
     assert rows_of_spark(export.current()) == rows_of_spark(expected)
+
+
+def test_one_file_without_a_column_fails_the_table(spark, small_dir, scratch_dir):
+    files = spark.read.parquet(os.path.join(small_dir, "files.parquet")).coalesce(1)
+    folder = os.path.join(scratch_dir, "files.parquet")
+    files.write.parquet(folder)
+    assert SourceTables.parquet(spark, scratch_dir).table("files").count() == files.count()
+    files.drop("filepath").write.mode("append").parquet(folder)
+    files.write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="filepath"):
+        SourceTables.parquet(spark, scratch_dir).table("files")
