@@ -16,20 +16,27 @@ from revexport.session import materialize, ship_package
 LENGTH = 50
 GRAM = 16
 LONGEST_RUN = 64
-GROUP_SEGMENTS = 20_000
-SHARD_BYTES = 1 << 18
+GROUP_SEGMENTS = 4_000
+SHARD_BYTES = 1 << 16
+PACKED = 7
+POWER = 0x9E3779B97F4A7C15
+INVERSE = pow(POWER, -1, 1 << 64)
+MARKS = "mark long, content long, doc_id long, run long"
 
 
 def content_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut the starts of all strings of ``length`` bytes into runs by content: (mark, start, count).
+    """Cut the starts of all strings of ``length`` bytes into runs by content: (mark, content, run).
 
     A string's mark is the smallest hash of its 16-byte grams, so equal strings have equal marks
-    wherever they stand.
+    wherever they stand. ``content`` is a hash of all bytes that the run's strings cover, and ``run`` holds
+    its first start and its number of starts (see :func:`unpacked`).
     """
     h = mixed(np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1))
     for step in (1, 2, 4, 8):
         h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + h[step:]
     h, width, done = mixed(h), length - GRAM + 1, 1
+    powers = np.full(len(h), POWER, dtype=np.uint64).cumprod(dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(h * powers, dtype=np.uint64))
     while done < width:
         step = min(done, width - done)
         h, done = np.minimum(h[:-step], h[step:]), done + step
@@ -38,50 +45,63 @@ def content_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     pieces = -(-size // LONGEST_RUN)
     part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     start = np.repeat(cut, pieces) + part * LONGEST_RUN
-    return h[start].view(np.int64), start, np.minimum(np.repeat(size, pieces) - part * LONGEST_RUN, LONGEST_RUN)
+    count = np.minimum(np.repeat(size, pieces) - part * LONGEST_RUN, LONGEST_RUN)
+    # Divided by the power at its start, the sum doesn't depend on where the run stands in its text.
+    inverses = np.full(len(h), INVERSE, dtype=np.uint64).cumprod(dtype=np.uint64)
+    content = mixed((sums[start + count + width - 1] - sums[start]) * inverses[start] + count.astype(np.uint64))
+    return h[start].view(np.int64), content.view(np.int64), start * LONGEST_RUN + count - 1
+
+
+def unpacked(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first start of each run and its number of starts."""
+    return run // LONGEST_RUN, run % LONGEST_RUN + 1
 
 
 def burrows_wheeler(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The transform of a shard of strings, and the place in the joined shard of each sorted suffix.
 
-    Symbols are bytes plus one; 0 ends each string, and earlier ends sort first.
+    Symbols are bytes plus one, which UTF-8 keeps below 256; 0 ends each string, and earlier ends sort first.
     """
-    joined = np.concatenate([np.append(np.frombuffer(s, dtype=np.uint8).astype(np.int64) + 1, 0) for s in segments])
-    ends = np.flatnonzero(joined == 0)
-    rank = joined + len(ends)
-    rank[ends] = np.arange(len(ends))
-    step = 1
+    joined = np.frombuffer(b"\xff".join([*segments, b""]), dtype=np.uint8) + np.uint8(1)
+    ahead = np.append(joined, np.zeros(PACKED, dtype=np.uint8)).astype(np.int64)
+    key, open_ = np.zeros(len(joined), dtype=np.int64), np.ones(len(joined), dtype=bool)
+    for k in range(PACKED):
+        symbol = ahead[k : k + len(joined)] * open_
+        key, open_ = key << 8 | symbol, open_ & (symbol > 0)
+    order, step = np.argsort(key, kind="stable"), PACKED
+    new = (np.diff(key[order]) != 0) | ~open_[order[1:]]
     while True:
-        key = rank * (len(rank) + 257 + len(ends)) + np.append(rank[step:], np.zeros(min(step, len(rank)), dtype=np.int64))
-        order = np.argsort(key, kind="stable")
         rank = np.empty_like(order)
-        rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        if rank[order[-1]] == len(rank) - 1:
-            return np.where(order > 0, joined[order - 1], 0), order
-        step *= 2
+        rank[order] = np.concatenate([[0], np.cumsum(new)])
+        if new.all():
+            return np.where(order > 0, joined[order - 1], 0).astype(np.uint8), order
+        key = rank * len(rank) + np.append(rank[step:], np.zeros(min(step, len(rank)), dtype=np.int64))
+        order = np.argsort(key)
+        new, step = np.diff(key[order]) != 0, step * 2
 
 
 def merged_groups(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the transforms of several shards: the shard of each suffix in joint order, and its group.
+    """Merge the transforms of several shards: where each suffix in joint order stands in them, and its group.
 
     Each pass prepends one symbol to the suffixes as they are interleaved so far and sorts by it,
     keeping their order otherwise; no suffix is compared with another. Suffixes of one group share their
     first ``depth`` symbols.
     """
-    source = np.repeat(np.arange(len(shards), dtype=np.int16), [len(s) for s in shards])
-    first = np.concatenate([np.full((s == 0).sum(), i, dtype=np.int16) for i, s in enumerate(shards)])
-    group = np.zeros(len(source), dtype=np.int64)
+    joined = np.concatenate(shards)
+    offset = np.cumsum([0, *(len(s) for s in shards)])
+    longer = np.empty(len(joined), dtype=np.int32)  # where the suffix with one more symbol stands
+    for a, s in zip(offset, shards, strict=False):
+        longer[a + np.argsort(s, kind="stable")] = np.arange(a, a + len(s))
+    ends = np.concatenate([np.arange(a, a + (s == 0).sum()) for a, s in zip(offset, shards, strict=False)])
+    place, group = np.arange(len(joined), dtype=np.int32), np.zeros(len(joined), dtype=np.int32)
     for _ in range(depth):
-        symbol = np.empty(len(source), dtype=np.uint16)
-        for i, s in enumerate(shards):
-            symbol[source == i] = s
+        symbol = joined[place]
         order = np.argsort(symbol, kind="stable")
-        symbol, group, source = symbol[order], group[order], source[order]
-        source[: len(first)] = first
+        symbol, group, place = symbol[order], group[order], longer[place[order]]
+        place[: len(ends)] = ends
         new = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1]) | (symbol[1:] == 0)])
-        new[min(len(first), len(new) - 1)] = True
-        group = np.cumsum(new) - 1
-    return source, group
+        group = np.cumsum(new, dtype=np.int32) - 1
+    return place, group
 
 
 def smallest_owners(segments: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
@@ -90,24 +110,23 @@ def smallest_owners(segments: list[bytes], owners: np.ndarray, length: int) -> l
     shard = np.cumsum(sizes) // SHARD_BYTES
     parts = [np.flatnonzero(shard == s) for s in np.unique(shard)]
     built = [burrows_wheeler([segments[i] for i in p]) for p in parts]
-    source, group = merged_groups([b for b, _ in built], length)
+    place, group = merged_groups([b for b, _ in built], length)
     offset = np.cumsum([0, *(len(b) for b, _ in built)])
-    place = np.empty(len(source), dtype=np.int64)
-    for i, (_, order) in enumerate(built):
-        place[source == i] = order + offset[i]
+    place = np.concatenate([order + a for a, (_, order) in zip(offset, built, strict=False)])[place]
     owner = np.repeat(owners, sizes)[place]
     lowest = np.minimum.reduceat(owner, np.flatnonzero(np.concatenate([[True], np.diff(group) != 0])))
-    found = np.empty(len(source), dtype=owners.dtype)
+    found = np.empty(len(place), dtype=owners.dtype)
     found[place] = lowest[group]
     starts = np.cumsum(sizes) - sizes
     return [found[a : a + n - length] for a, n in zip(starts, sizes, strict=True)]
 
 
-def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Which of ``size`` bytes lie in a string of ``length`` bytes from one of ``starts``."""
+def covered(runs: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Which of ``size`` bytes lie in a string of ``length`` bytes that starts in one of ``runs``."""
+    start, count = unpacked(runs)
     edge = np.zeros(size + 1, dtype=np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + length, -1)
+    np.add.at(edge, start, 1)
+    np.add.at(edge, start + count - 1 + length, -1)
     return np.cumsum(edge[:-1]) > 0
 
 
@@ -115,8 +134,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     """Remove from each document the strings of ``length`` bytes that also start in one with a smaller id.
 
     Texts count as UTF-8 bytes. Strings are judged on the texts as given, and overlaps count. Only strings
-    whose mark also occurs in another document can repeat; the segments that hold them are gathered by
-    mark, equal ones once, and each gathering of about :data:`GROUP_SEGMENTS` merges the transforms of
+    with equal marks can be equal. Of runs with equal content, all but those of the first document repeat it as
+    a whole. What the first ones share with runs of other content under their mark is found in their text:
+    segments are gathered by mark, and each gathering of about :data:`GROUP_SEGMENTS` merges the transforms of
     its shards. Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept``, the remaining bytes. NULL texts count as empty; documents with a NULL id keep all. An id
     must stand for one text; its repeated rows each get a row. Further columns are ignored.
@@ -131,39 +151,46 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
                 found = [(i, *content_runs(t, length)) for i, t in zip(b["doc_id"][at : at + 500], b["body"][at : at + 500], strict=True) if len(t) >= length]
                 if found:
                     ids = np.repeat(np.array([f[0] for f in found], dtype=np.int64), [len(f[1]) for f in found])
-                    mark, start, n = (np.concatenate(x) for x in list(zip(*found, strict=True))[1:])
-                    yield pd.DataFrame({"mark": mark, "doc_id": ids, "start": start, "n": n})
-
-    marks = rows.where("doc_id is not null").mapInPandas(runs, "mark long, doc_id long, start int, n int")
-    same = Window.partitionBy("mark")
-    shared = marks.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)}).where("low < high")
-    places = shared.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("mark", "start", "n")).alias("places"))
+                    mark, content, run = (np.concatenate(x) for x in list(zip(*found, strict=True))[1:])
+                    yield pd.DataFrame({"mark": mark, "content": content, "doc_id": ids, "run": run})
+
+    marks = rows.where("doc_id is not null").mapInPandas(runs, MARKS)
+    under = Window.partitionBy("mark").orderBy("content")
+    all_of, same = under.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), under.rangeBetween(Window.currentRow, Window.currentRow)
+    differ = lambda c: F.min(c).over(all_of) < F.max(c).over(all_of)
+    whole = F.col("doc_id") > F.col("first")
+    shared = marks.withColumns({"first": F.min("doc_id").over(same), "several": differ("doc_id") & differ("content")}).where(whole | F.col("several"))
+    shared = materialize(shared.select("doc_id", "run", F.when(~whole, F.col("mark")).alias("mark")), spark, "shared-runs")
+
+    unclear = shared.where("mark is not null")
+    places = unclear.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("mark", "run")).alias("places"))
+    start, count = F.floor(F.col("p.run") / LONGEST_RUN).cast("int"), (F.col("p.run") % LONGEST_RUN + 1).cast("int")
     held = rows.join(places, F.col("doc_id") == F.col("_doc")).select("doc_id", "body", F.explode("places").alias("p"))
-    segment = F.substring("body", F.col("p.start") + 1, F.col("p.n") + length - 1)
-    held = held.select("doc_id", F.col("p.mark").alias("mark"), F.col("p.start").alias("start"), segment.alias("segment"))
-    held = materialize(held, spark, "shared-segments")
-    distinct = held.groupBy("mark", "segment").agg(F.min("doc_id").alias("owner"))
-    groups = max(1, held.select("mark").distinct().count() // (GROUP_SEGMENTS // 4))
+    held = held.select("doc_id", "p.*", F.substring("body", start + 1, count + length - 1).alias("segment"))
+    groups = max(1, unclear.count() // GROUP_SEGMENTS)
 
     def judge(part: pd.DataFrame) -> pd.DataFrame:
-        low = smallest_owners(list(part["segment"]), part["owner"].to_numpy(), length)
-        return pd.DataFrame({"mark": part["mark"], "segment": part["segment"], "owners": low})
+        low = smallest_owners(list(part["segment"]), part["doc_id"].to_numpy(), length)
+        starts = [a + np.flatnonzero(o < i) for a, o, i in zip(part["run"] // LONGEST_RUN, low, part["doc_id"], strict=True)]
+        at, of = np.concatenate(starts), np.repeat(np.arange(len(part)), [len(x) for x in starts])
+        cut = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(of) != 0)])[: len(at)])
+        size = np.diff(np.append(cut, len(at)))
+        return pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[of[cut]], "run": at[cut] * LONGEST_RUN + size - 1})
 
-    judged = distinct.groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups)).alias("g")).applyInPandas(judge, "mark long, segment binary, owners array<long>")
-    repeated = F.filter(F.transform("owners", lambda o, i: F.when(o < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
-    found = held.join(judged, ["mark", "segment"]).select("doc_id", repeated.alias("starts")).where(F.size("starts") > 0)
-    found = materialize(found.groupBy(F.col("doc_id").alias("_doc")).agg(F.flatten(F.collect_list("starts")).alias("starts")), spark, "repeated-starts")
+    judged = held.groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups)).alias("g")).applyInPandas(judge, "doc_id long, run long")
+    repeated = shared.where("mark is null").select("doc_id", "run").union(judged)
+    found = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("run").alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for i, body, starts in zip(b["doc_id"], b["body"], b["starts"], strict=True):
-                gone = covered(np.asarray(starts if starts is not None else [], dtype=np.int64), length, len(body))
+            for i, body, found in zip(b["doc_id"], b["body"], b["runs"], strict=True):
+                gone = covered(np.asarray(found if found is not None else [], dtype=np.int64), length, len(body))
                 spans = int(gone[:1].sum() + (np.diff(gone.astype(np.int8)) == 1).sum())
                 out.append((i, len(body), int(gone.sum()), spans, np.frombuffer(body, dtype=np.uint8)[~gone].tobytes()))
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
-    return rows.join(found, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "body", "starts").mapInPandas(
+    return rows.join(found, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "body", "runs").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
