@@ -15,45 +15,53 @@ from revexport.session import materialize, ship_package
 
 LENGTH = 50
 GRAM = 16
+LONG_GRAM = 32
 LONGEST_RUN = 64
-GROUP_SEGMENTS = 4_000
+GROUP_SEGMENTS = 10_000
 SHARD_BYTES = 1 << 16
+TEXT_BYTES = 1 << 18
 PACKED = 7
 POWER = 0x9E3779B97F4A7C15
 INVERSE = pow(POWER, -1, 1 << 64)
 MARKS = "mark long, content long, doc_id long, run long"
 
 
-def content_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut the starts of all strings of ``length`` bytes into runs by content: (mark, content, run).
+def content_runs(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Cut the starts of all strings of ``length`` bytes into runs by content: (text, mark, content, start, count).
 
-    A string's mark is the smallest hash of its 16-byte grams, so equal strings have equal marks
-    wherever they stand. ``content`` is a hash of all bytes that the run's strings cover, and ``run`` holds
-    its first start and its number of starts (see :func:`unpacked`).
+    A string's mark is the smallest hash of its grams of ``gram`` bytes (a power of two), so equal strings have
+    equal marks wherever they stand. ``content`` is a hash of all bytes that the run's strings cover. Every
+    text must hold a string.
     """
-    h = mixed(np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1))
-    for step in (1, 2, 4, 8):
-        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + h[step:]
-    h, width, done = mixed(h), length - GRAM + 1, 1
+    sizes = np.array([len(t) for t in texts])
+    h = mixed(np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.uint64) + np.uint64(1))
+    for step in (1 << k for k in range(gram.bit_length() - 1)):
+        h = h[:-step] * np.uint64(POWER + 2 * step) + h[step:]
+    h, width, done = mixed(h), length - gram + 1, 1
     powers = np.full(len(h), POWER, dtype=np.uint64).cumprod(dtype=np.uint64)
     sums = np.append(np.uint64(0), np.cumsum(h * powers, dtype=np.uint64))
     while done < width:
         step = min(done, width - done)
         h, done = np.minimum(h[:-step], h[step:]), done + step
-    cut = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
+    # Even parts hold the starts of each text, odd ones the places from which a string would reach the next text.
+    part = np.repeat(np.arange(2 * len(texts)), np.column_stack([sizes - length + 1, np.full(len(texts), length - 1)]).ravel())[: len(h)]
+    cut = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (part[1:] != part[:-1])]))
     size = np.diff(np.append(cut, len(h)))
+    inside = part[cut] % 2 == 0
+    cut, size = cut[inside], size[inside]
     pieces = -(-size // LONGEST_RUN)
-    part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    start = np.repeat(cut, pieces) + part * LONGEST_RUN
-    count = np.minimum(np.repeat(size, pieces) - part * LONGEST_RUN, LONGEST_RUN)
-    # Divided by the power at its start, the sum doesn't depend on where the run stands in its text.
+    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    at = np.repeat(cut, pieces) + piece * LONGEST_RUN
+    count = np.minimum(np.repeat(size, pieces) - piece * LONGEST_RUN, LONGEST_RUN)
+    # Divided by the power at its start, the sum doesn't depend on where the run stands.
     inverses = np.full(len(h), INVERSE, dtype=np.uint64).cumprod(dtype=np.uint64)
-    content = mixed((sums[start + count + width - 1] - sums[start]) * inverses[start] + count.astype(np.uint64))
-    return h[start].view(np.int64), content.view(np.int64), start * LONGEST_RUN + count - 1
+    content = mixed((sums[at + count + width - 1] - sums[at]) * inverses[at] + count.astype(np.uint64))
+    text = part[at] // 2
+    return text, h[at].view(np.int64), content.view(np.int64), at - (np.cumsum(sizes) - sizes)[text], count
 
 
 def unpacked(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first start of each run and its number of starts."""
+    """The first start of each run and its number of starts, which one number holds."""
     return run // LONGEST_RUN, run % LONGEST_RUN + 1
 
 
@@ -121,6 +129,32 @@ def smallest_owners(segments: list[bytes], owners: np.ndarray, length: int) -> l
     return [found[a : a + n - length] for a, n in zip(starts, sizes, strict=True)]
 
 
+def repeated_runs(doc_id: np.ndarray, start: np.ndarray, segments: list[bytes], length: int) -> pd.DataFrame:
+    """The runs of strings in ``segments`` (at ``start`` in their documents) that a smaller document here also holds.
+
+    Longer marks first tell apart segments that share little; transforms are merged for the rest.
+    """
+    of, mark, content, at, count = content_runs(segments, length, LONG_GRAM)
+    runs = pd.DataFrame({"mark": mark, "content": content, "doc_id": doc_id[of], "of": of, "at": at, "count": count})
+    whole = runs["doc_id"] > runs.groupby(["mark", "content"])["doc_id"].transform("min")
+    under = runs.groupby("mark")[["doc_id", "content"]]
+    several = (under.transform("min") < under.transform("max")).all(axis=1)
+    known, open_ = runs[whole], runs[~whole & several]
+    found = [pd.DataFrame({"doc_id": known["doc_id"], "run": (start[known["of"]] + known["at"]) * LONGEST_RUN + known["count"] - 1})]
+    if len(open_):
+        ids, first = open_["doc_id"].to_numpy(), start[open_["of"]] + open_["at"].to_numpy()
+        texts = [segments[i][a : a + n + length - 1] for i, a, n in zip(open_["of"], open_["at"], open_["count"], strict=True)]
+        low = smallest_owners(texts, ids, length)
+        one = np.repeat(np.arange(len(ids)), open_["count"])
+        place = np.arange(len(one)) - np.repeat(np.cumsum(open_["count"]) - open_["count"], open_["count"]).to_numpy()
+        hit = np.concatenate(low) < ids[one]
+        one, place = one[hit], place[hit]
+        cut = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(one) != 0)])[: len(one)])
+        size = np.diff(np.append(cut, len(one)))
+        found.append(pd.DataFrame({"doc_id": ids[one[cut]], "run": (first[one[cut]] + place[cut]) * LONGEST_RUN + size - 1}))
+    return pd.concat(found)
+
+
 def covered(runs: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` bytes lie in a string of ``length`` bytes that starts in one of ``runs``."""
     start, count = unpacked(runs)
@@ -147,12 +181,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for at in range(0, len(b), 500):
-                found = [(i, *content_runs(t, length)) for i, t in zip(b["doc_id"][at : at + 500], b["body"][at : at + 500], strict=True) if len(t) >= length]
-                if found:
-                    ids = np.repeat(np.array([f[0] for f in found], dtype=np.int64), [len(f[1]) for f in found])
-                    mark, content, run = (np.concatenate(x) for x in list(zip(*found, strict=True))[1:])
-                    yield pd.DataFrame({"mark": mark, "content": content, "doc_id": ids, "run": run})
+            b = b[b["body"].str.len() >= length]
+            for _, some in b.groupby(b["body"].str.len().cumsum() // TEXT_BYTES):
+                of, mark, content, start, count = content_runs(list(some["body"]), length, GRAM)
+                yield pd.DataFrame({"mark": mark, "content": content, "doc_id": some["doc_id"].to_numpy()[of], "run": start * LONGEST_RUN + count - 1})
 
     marks = rows.where("doc_id is not null").mapInPandas(runs, MARKS)
     under = Window.partitionBy("mark").orderBy("content")
@@ -170,12 +202,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     groups = max(1, unclear.count() // GROUP_SEGMENTS)
 
     def judge(part: pd.DataFrame) -> pd.DataFrame:
-        low = smallest_owners(list(part["segment"]), part["doc_id"].to_numpy(), length)
-        starts = [a + np.flatnonzero(o < i) for a, o, i in zip(part["run"] // LONGEST_RUN, low, part["doc_id"], strict=True)]
-        at, of = np.concatenate(starts), np.repeat(np.arange(len(part)), [len(x) for x in starts])
-        cut = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(of) != 0)])[: len(at)])
-        size = np.diff(np.append(cut, len(at)))
-        return pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[of[cut]], "run": at[cut] * LONGEST_RUN + size - 1})
+        return repeated_runs(part["doc_id"].to_numpy(), part["run"].to_numpy() // LONGEST_RUN, list(part["segment"]), length)
 
     judged = held.groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups)).alias("g")).applyInPandas(judge, "doc_id long, run long")
     repeated = shared.where("mark is null").select("doc_id", "run").union(judged)
