@@ -17,7 +17,7 @@ LENGTH = 50
 GRAM = 16
 LONG_GRAM = 32
 LONGEST_RUN = 64
-GROUP_SEGMENTS = 10_000
+GROUP_SEGMENTS = 5_000
 SHARD_BYTES = 1 << 16
 TEXT_BYTES = 1 << 18
 PACKED = 7
@@ -91,9 +91,9 @@ def burrows_wheeler(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def merged_groups(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge the transforms of several shards: where each suffix in joint order stands in them, and its group.
 
-    Each pass prepends one symbol to the suffixes as they are interleaved so far and sorts by it,
-    keeping their order otherwise; no suffix is compared with another. Suffixes of one group share their
-    first ``depth`` symbols.
+    Each pass prepends two symbols (the first one, if ``depth`` is odd) to the suffixes as they are interleaved
+    so far and sorts by them, keeping their order otherwise; no suffix is compared with another. Suffixes
+    of one group share their first ``depth`` symbols.
     """
     joined = np.concatenate(shards)
     offset = np.cumsum([0, *(len(s) for s in shards)])
@@ -101,14 +101,22 @@ def merged_groups(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     for a, s in zip(offset, shards, strict=False):
         longer[a + np.argsort(s, kind="stable")] = np.arange(a, a + len(s))
     ends = np.concatenate([np.arange(a, a + (s == 0).sum()) for a, s in zip(offset, shards, strict=False)])
+    last = longer[ends[np.argsort(joined[ends], kind="stable")]]
+    pair = joined[longer].astype(np.uint16) << 8 | joined
     place, group = np.arange(len(joined), dtype=np.int32), np.zeros(len(joined), dtype=np.int32)
-    for _ in range(depth):
-        symbol = joined[place]
-        order = np.argsort(symbol, kind="stable")
-        symbol, group, place = symbol[order], group[order], longer[place[order]]
-        place[: len(ends)] = ends
-        new = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1]) | (symbol[1:] == 0)])
-        group = np.cumsum(new, dtype=np.int32) - 1
+    for symbols, further, times in ((joined, longer, depth % 2), (pair, longer[longer], depth // 2)):
+        # The sorted symbols are the same in every pass, and so are the suffixes that reach the end of their string.
+        line = np.sort(symbols, kind="stable")
+        ending = (line < 256) | (line % 256 == 0) if symbols is pair else line == 0
+        reached = np.concatenate([ends, last]) if symbols is pair else ends
+        at, border = np.flatnonzero(ending), np.concatenate([[True], (line[1:] != line[:-1]) | ending[1:]])
+        for _ in range(times):
+            order = np.argsort(symbols[place], kind="stable")
+            group, place = group[order], further[place[order]]
+            place[at] = reached
+            new = border.copy()
+            new[1:] |= group[1:] != group[:-1]
+            group = np.cumsum(new, dtype=np.int32) - 1
     return place, group
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from revexport.llm import chat_format, contamination, line_dedup, near_duplicates, repeated_passages, secret_scan, toxicity
@@ -56,6 +58,21 @@ def test_repeated_passages_match_brute_force(docs):
         assert (found[r.doc_id].n_bytes, found[r.doc_id].n_removed, bytes(found[r.doc_id].kept)) == (len(body), sum(gone), kept)
 
 
+@pytest.mark.parametrize(("length", "shard"), [(5, 64), (6, 200), (50, 4096)])
+def test_merged_transforms_find_the_smallest_owner(length, shard, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard)
+    pick = random.Random(length)
+    segments = ["".join(pick.choice("ab") for _ in range(pick.randint(length, length + 12))).encode() * 2 for _ in range(60)]
+    owners = np.array([pick.randrange(30) for _ in segments])
+    strings = [[s[k : k + length] for k in range(len(s) - length + 1)] for s in segments]
+    smallest = {}
+    for owner, found in sorted(zip(owners.tolist(), strings, strict=True)):
+        for x in found:
+            smallest.setdefault(x, owner)
+    found = repeated_passages.smallest_owners(segments, owners, length)
+    assert [list(f) for f in found] == [[smallest[x] for x in held] for held in strings]
+
+
 def test_line_dedup_matches_all_earlier_lines(docs):
     lines, removed = [], defaultdict(list)
     for r in docs.where("doc_id is not null and text is not null").orderBy("doc_id").collect():
