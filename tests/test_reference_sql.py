@@ -12,6 +12,7 @@ from revexport.plans import custom as C
 from revexport.plans import documents as D
 from revexport.plans import incremental as I
 from revexport.plans import outputs as O
+from revexport.plans import tree_audit as T
 from revexport.sources import snapshot as N
 from tests.compare import assert_same_rows, duck_connection
 
@@ -60,6 +61,7 @@ CASES = [
     (O.document_tree_readback, A.ARTICLE_RECORDS_SQL),
     (N.source_snapshot, N.SOURCE_ROW_COUNTS_SQL),
     (N.source_scan, N.SOURCE_SCAN_SQL),
+    (T.output_tree_audit, T.OUTPUT_TREE_AUDIT_SQL),
 ]
 
 
