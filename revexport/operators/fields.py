@@ -58,12 +58,14 @@ def duplicate_rows(table: DataFrame, name: str, values: Sequence[str]) -> DataFr
     """Revisions with several rows in one field table and how many distinct value tuples they hold.
 
     Columns: ``table, nid, vid, rows, distinct_values``; a NULL counts as one value.
+    Rows are counted by key first, so values are read and compared only for the few repeated keys.
     """
+    repeated = table.groupBy(*[F.col(k).alias(f"_{k}") for k in KEY]).count().where("count > 1")
+    some = table.join(repeated, F.col("nid").eqNullSafe(F.col("_nid")) & F.col("vid").eqNullSafe(F.col("_vid")), "left_semi")
     tuple_key = F.struct(*[F.col(v) for v in values])
-    per_tuple = table.groupBy(*KEY, tuple_key.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    per_tuple = some.groupBy(*KEY, tuple_key.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_tuple.groupBy(*KEY)
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_values"))
-        .where(F.col("rows") > 1)
         .select(F.lit(name).alias("table"), *KEY, "rows", "distinct_values")
     )
