@@ -112,7 +112,7 @@ def band_keys(texts: list[str]) -> np.ndarray:
 def similar_groups(texts: list[str], similarity: float) -> np.ndarray:
     """The group of each text, linked by weighted Jaccard similarities of at least ``similarity``.
 
-    No link between groups is missed: each text outside the largest group is compared with all others,
+    No link between groups is missed: each text outside the final largest group is compared with all others,
     unless each of its rarest shingles, of which any match must share one, is its own.
     """
     sums, text = shingles(texts)
@@ -131,10 +131,13 @@ def similar_groups(texts: list[str], similarity: float) -> np.ndarray:
         group[np.isin(group, group[near])] = group[near].min()
 
     typical = np.add.reduceat(spread[entry], starts) / sizes
-    link(int(typical.argmax()))
-    for i in range(len(texts)):
-        if group[i] == np.bincount(group).argmax() and len(texts) > 2:
-            continue
+    i = int(typical.argmax())
+    link(i)
+    waiting = np.arange(len(texts)) != i
+    # Another group may become the largest, so texts passed over in a former one get their turn.
+    while (outside := np.flatnonzero(waiting & (group != np.bincount(group).argmax()))).size:
+        i = int(outside[0])
+        waiting[i] = False
         own = np.sort(spread[entry[starts[i] : starts[i] + sizes[i]]])
         if own[sizes[i] - int(np.ceil(similarity * sizes[i] - 1e-9))] > 1:
             link(i)

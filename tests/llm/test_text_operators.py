@@ -45,6 +45,17 @@ def test_near_duplicate_classes_match_all_pairs(docs):
     assert found == root
 
 
+def test_shuffled_revision_chains_stay_whole():
+    """Made-up revisions, of which only neighbours are similar enough to be linked."""
+    revisions = [" ".join(f"w{k}" for k in range(2 * i, 2 * i + 24)) for i in range(41)]
+    pick = random.Random(5)
+    orders = [[4, 1, 2, 3, 5, 0, 6, 7, 8, 9, 10]] + [pick.sample(range(n), n) for n in (11, 41) for _ in range(60)]
+    for order in orders:
+        assert set(near_duplicates.similar_groups([revisions[i] for i in order], 0.8)) == {0}, order
+    apart = [revisions[i] for i in pick.sample([i for i in range(41) if i not in (13, 30)], 39)]
+    assert sorted(Counter(near_duplicates.similar_groups(apart, 0.8).tolist()).values()) == [10, 13, 16]
+
+
 def test_repeated_passages_match_brute_force(docs):
     found = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
     seen: dict[bytes, int] = {}
