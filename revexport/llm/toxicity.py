@@ -14,13 +14,16 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revexport.llm.common import read_table
+from revexport.llm.common import numbered, read_table
 from revexport.session import materialize, ship_package
 
 TRAIN_ROWS = 30_000
 LEXICON_ROWS = 5_000
 THRESHOLD = 0.3
 STEM = 5
+LEXICON_WORTH = 50
+# Parts in the order in which each class fills them: the trees and the calibration come first.
+PARTS = (5, 8, 0, 1, 6, 2, 9, 3, 7, 4)
 
 # Common insults in English, German, French and Spanish; training labels add to them.
 INSULTS = """
@@ -107,42 +110,54 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     return {w: 4.0 for w in INSULTS} | {r[0]: r[1] for r in strong.collect()}
 
 
+def lexicon_score(measures: Column) -> Column:
+    """A score from :func:`features` alone: high if a hundredth of the words are insults, fewer if they address someone."""
+    return 1 / (1 + F.exp((10 - measures[1] - measures[5]) / 4))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The probability that each text is toxic, learnt from ``labels`` (``key``, ``toxic`` 0 or 1).
 
-    Adds ``_toxicity`` to every row of ``docs``, NULL and empty texts included. Only labels for which ``learn`` holds are used, at most :data:`TRAIN_ROWS` of them (those of the
-    smallest key hash). Half of them teach the lexicon, three tenths the trees, the rest the
-    calibration. If the labels don't hold both classes in each part, every text gets the share of toxic
-    labels. Labels that are NULL are ignored; repeated rows get equal scores; an empty table gives an empty
-    result. Further columns stay as they are.
+    Adds ``_toxicity`` to every row of ``docs``, NULL and empty texts included. Only labels of documents in ``docs``
+    for which ``learn`` holds are used, at most :data:`TRAIN_ROWS` of them (those of the smallest key hash). Half of
+    each class teach the lexicon, three tenths the trees, the rest the calibration. :func:`lexicon_score` counts as
+    much as :data:`LEXICON_WORTH` labels of the rarer class, so a few labels don't decide alone; with fewer than two
+    labels of a class it is the score. Labels that are NULL are ignored; repeated rows get equal scores; an empty
+    table gives an empty result. Further columns stay as they are.
     """
     spark = docs.sparkSession
     ship_package(spark)
+
+    def measured(lexicon: dict[str, float]) -> Column:
+        @F.pandas_udf("array<double>")
+        def measure(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda t: features(t, lexicon))
+
+        return measure(text)
+
     usable = labels.where(learn & F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64("_key", F.lit("sample"))
-    chosen = usable.orderBy(order).limit(TRAIN_ROWS).withColumn("part", F.pmod(order, F.lit(10)))
+    usable = usable.join(docs.select(F.col(key).alias("_key")), "_key", "left_semi")
+    chosen = materialize(usable.orderBy(F.xxhash64("_key", F.lit("sample"))).limit(TRAIN_ROWS).distinct(), spark, "toxic-labels")
+    sizes = {r[0]: r[1] for r in chosen.groupBy("toxic").count().collect()}
+    rarer = min(sizes.get(0, 0), sizes.get(1, 0))
+    if rarer < 2:
+        return docs.withColumn("_toxicity", lexicon_score(measured(dict.fromkeys(INSULTS, 4.0))))
+    part = F.get(F.array(*map(F.lit, PARTS)), (F.col("_number") % len(PARTS)).cast("int"))
+    chosen = numbered(chosen, "toxic", ["_key"], "_number").select("_key", "toxic", part.alias("part"))
     # At most TRAIN_ROWS rows of three numbers.
-    train = materialize(docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(text).alias("text"), "toxic", "part"), spark, "toxic-train")
-    split = {(r[0], r[1]): r[2] for r in train.groupBy(F.least(F.col("part"), F.lit(9)).alias("p"), "toxic").count().collect()}
-    held = lambda parts, toxic: sum(split.get((p, toxic), 0) for p in parts)
-    if not all(held(parts, toxic) for parts in (range(5, 8), range(8, 10)) for toxic in (0, 1)):
-        bad, good = held(range(10), 1), held(range(10), 0)
-        return docs.withColumn("_toxicity", F.lit((bad + 0.5) / (bad + good + 1)))
-    lexicon = learn_lexicon(train.where("part < 5"))
-
-    @F.pandas_udf("array<double>")
-    def measure(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: features(t, lexicon))
-
-    known = materialize(train.where("part >= 5").select("toxic", "part", array_to_vector(measure("text")).alias("_features")), spark, "toxic-features")
+    train = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(text), "toxic", "part")
+    train = materialize(train, spark, "toxic-train")
+    measures = measured(learn_lexicon(train.where("part < 5").select(F.col(text).alias("text"), "toxic")))
+    known = materialize(train.where("part >= 5").select("toxic", "part", array_to_vector(measures).alias("_features")), spark, "toxic-features")
     trees = GBTClassifier(featuresCol="_features", labelCol="toxic", predictionCol="_class", maxIter=20, maxDepth=3, stepSize=0.2, seed=7)
     model = trees.fit(known.where("part < 8")).setRawPredictionCol("_margins").setProbabilityCol("_odds")
     margins = lambda rows: model.transform(rows).withColumn("_margin", vector_to_array("_margins")[1])
     steps = IsotonicRegression(labelCol="toxic", featuresCol="_margin", predictionCol="_calibrated").fit(margins(known.where("part >= 8")).select("toxic", "_margin"))
-    scored = steps.transform(margins(docs.withColumn("_features", array_to_vector(measure(text)))))
+    scored = steps.transform(margins(docs.withColumn("_features", array_to_vector(measures))))
     # The steps of the calibration tie many texts; a hundredth of the trees' own probability orders them.
     score = 0.99 * F.col("_calibrated") + 0.01 / (1 + F.exp(-2 * F.col("_margin")))
-    return scored.select(*docs.columns, score.alias("_toxicity"))
+    learnt = rarer / (rarer + LEXICON_WORTH)
+    return scored.select(*docs.columns, (learnt * score + (1 - learnt) * lexicon_score(vector_to_array("_features"))).alias("_toxicity"))
 
 
 def held_out(key: str = "doc_id") -> Column:

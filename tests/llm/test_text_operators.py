@@ -146,6 +146,21 @@ def test_toxicity_scores_odd_rows(spark):
     assert len(scored) == docs.count() and all(0 <= r["_toxicity"] <= 1 for r in scored)
 
 
+def test_toxicity_learns_from_few_labels(spark, small_dir):
+    found = toxicity.toxic_documents(spark, small_dir).join(read_table(spark, small_dir, "labels"), "doc_id").toPandas()
+    hits = ((found.predicted == 1) & (found.toxic == 1)).sum()
+    assert hits / found.predicted.sum() > 0.85 and hits / (found.toxic == 1).sum() > 0.5
+
+
+@pytest.mark.parametrize("labels", [[], [(99, 1), (98, 0)], [(1, 1)], [(1, 1), (2, 1), (3, 0), (4, 0), (5, 0)]])
+def test_toxicity_keeps_clean_texts_whatever_the_labels(spark, labels):
+    """Made-up texts, of which only number 0 insults anyone."""
+    texts = ["You stupid idiot, you are a worthless clown", *[f"The committee met on day {i} and agreed on the budget " * i for i in range(1, 9)], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = toxicity.score_documents(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), toxicity.F.lit(True))
+    assert [r.doc_id for r in scored.where(scored["_toxicity"] >= toxicity.THRESHOLD).collect()] == [0]
+
+
 def test_secret_scan_learns_from_neighbours(spark):
     """Made-up keys and digests; the same digest is a secret after one word and none after another."""
     digest = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
