@@ -56,12 +56,12 @@ def promising(similarity: float) -> Column:
     return long_enough & (F.least(n - i, m - j) + F.least(i, j) >= needed) & close
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Find lines to remove because an earlier line, by document id and line number, is a near copy.
 
     Two lines match if the Jaccard similarity of their sets of words is at least ``similarity``. Lines
-    with fewer than ``min_words`` different words always stay. Equal sets are joined once, whatever
-    their number. Words are ordered from rare to common, and only a line's first words, of which
+    without a word always stay. Equal sets are joined once, whatever their number; sets too small to match
+    any other than an equal one are not indexed. Words are ordered from rare to common, and only a line's first words, of which
     any match must share one, are indexed. Length, positional and bitmap filters thin out the pairs before
     their words are compared. A line is first compared with the earliest line under each indexed word, and
     only those that find no match there with the others, so a group of many near copies costs a few
@@ -78,13 +78,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     n = F.size("words")
     indexed = (n - F.ceil(n * F.lit(similarity) - 1e-9) + 1).cast("int")
     bitmap = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    lines = word_sets(bodies, ranks).where(n >= min_words).select(
+    lines = word_sets(bodies, ranks).where(n > 0).select(
         *PLACE, F.xxhash64("words").alias("line_key"), n.alias("n"), bitmap.alias("bits"), F.slice("words", F.lit(1), indexed).alias("prefix")
     )
     lines = materialize(lines, spark, "lines")
     first = lines.groupBy("line_key").agg(F.min(F.struct(*PLACE)).alias("first"))
     sets = lines.join(first, "line_key").where(F.struct(*PLACE) == F.col("first"))
-    postings = sets.select(*PLACE, "n", "bits", F.posexplode("prefix").alias("i", "word"))
+    postings = sets.where(F.col("n") >= (F.col("n") + 1) * F.lit(similarity) - 1e-9).select(*PLACE, "n", "bits", F.posexplode("prefix").alias("i", "word"))
     under = Window.partitionBy("word")
     lead = F.min(F.struct(*POSTING)).over(under)
     shared = materialize(postings.withColumns({"lead": lead, "size": F.count(F.lit(1)).over(under)}).where("size > 1"), spark, "shared-words")

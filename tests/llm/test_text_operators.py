@@ -21,7 +21,7 @@ def odd_docs(spark):
     words = [f"word{i}" for i in range(400)]
     long = " ".join(words * 30)
     near = " ".join([*words[:200], "other", *words[201:400]])
-    rows = [(1, " ".join(words)), (2, near), (3, " ".join(words)), (4, None), (5, ""), (6, long), (7, "a b"), (None, "no id here"), (8, "one two three four five six\nSIX five, four three two one")]
+    rows = [(1, " ".join(words)), (2, near), (3, " ".join(words)), (4, None), (5, ""), (6, long), (7, "a b"), (None, "no id here"), (8, "one two three four five six\nSIX five, four three two one"), (9, "All rights reserved.\n\n--\nred green blue grey"), (10, "all rights reserved\n\n--\nred green blue grey pink\nred green blue")]
     return spark.createDataFrame([(i, t, 0.5, 1) for i, t in rows], DOCS)
 
 
@@ -89,7 +89,7 @@ def test_line_dedup_matches_all_earlier_lines(docs):
     for r in docs.where("doc_id is not null and text is not null").orderBy("doc_id").collect():
         for i, line in enumerate(r.text.split("\n")):
             words = {w for w in re.split(line_dedup.BETWEEN_WORDS, line.lower()) if w}
-            if len(words) >= 5:
+            if words:
                 if any(5 * len(words & w) >= 4 * len(words | w) for w in lines):
                     removed[r.doc_id].append(i)
                 lines.append(words)
