@@ -3,69 +3,53 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, islice
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revexport.llm.common import numbered, read_table
+from revexport.session import materialize, ship_package
 
 CYCLE = 1000
 MAX_SOURCES = 10_000
+ROUNDING = 1e-6
 
 
-def integer_shares(weights: Mapping[str | None, float], cycle: int) -> dict[str | None, int]:
-    """Slots per cycle for each source, in proportion to ``weights`` and at least one."""
-    total = sum(weights.values())
-    return {s: max(1, round(cycle * w / total)) for s, w in weights.items()}
+def pfair_order(blocks: Sequence[int], weights: Sequence[float]) -> Iterator[tuple[int, int]]:
+    """The source and the block of it (from 0) that run in each slot.
 
-
-def pfair_cycle(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source within one cycle of ``sum(shares)`` slots.
-
-    The j-th block (from 0) of a source with rate r may run from slot floor(j / r) on and must have
-    run by slot ceil((j + 1) / r). Running the released block with the earliest deadline meets all
-    deadlines, so after any slot t each source has had r * t blocks, give or take less than one.
+    The sources with blocks left share each slot by their weights, which gives every source a fluid
+    amount at any time. A block may run from the slot in which that amount reaches its start on and must
+    have run when it reaches its end. Running the released block with the earliest deadline meets all
+    deadlines, so after any slot each source has had its fluid amount, give or take less than one block.
     """
-    length = sum(shares.values())
-    slots: dict[str | None, list[int]] = {s: [] for s in shares}
-    waiting = [(0, i, s, 0) for i, s in enumerate(shares)]
-    released: list[tuple[int, int, str | None, int]] = []
-    heapq.heapify(waiting)
-    for t in range(length):
+    # A source is done when its blocks over its weight are; until then the rest share what it leaves.
+    ending = sorted((n / w, n, w) for n, w in zip(blocks, weights, strict=True) if n)
+    finish = [e[0] for e in ending]
+    done = [0, *accumulate(e[1] for e in ending)]
+    rate = [*accumulate(e[2] for e in reversed(ending))][::-1]
+
+    def reached(i: int, amount: int) -> float:
+        level = amount / weights[i]
+        k = bisect_left(finish, level)
+        return done[k] + level * rate[k]
+
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]
+    released: list[tuple[int, int, int]] = []
+    for t in range(done[-1]):
         while waiting and waiting[0][0] <= t:
-            _, i, s, j = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(j + 1) * length // shares[s]), i, s, j))
-        _, i, s, j = heapq.heappop(released)
-        slots[s].append(t)
-        if j + 1 < shares[s]:
-            heapq.heappush(waiting, ((j + 1) * length // shares[s], i, s, j + 1))
-    return slots
-
-
-def mix_plan(blocks: Mapping[str | None, int], weights: Mapping[str | None, float], cycle: int = CYCLE) -> list[tuple]:
-    """Rows (source, first block, end block, start slot, cycle length, slots in the cycle).
-
-    The schedule repeats every cycle, so a row places any number of blocks. When a source runs out,
-    a new row begins for each remaining one, which share the slots by their weights from there on.
-    """
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done = dict.fromkeys(left, 0)
-    start, plan = 0, []
-    while left:
-        shares = integer_shares({s: weights[s] for s in left}, cycle)
-        slots, length = pfair_cycle(shares), sum(shares.values())
-        ends = min((n - 1) // shares[s] * length + slots[s][(n - 1) % shares[s]] + 1 for s, n in left.items())
-        for s in list(left):
-            taken = ends // length * shares[s] + sum(x < ends % length for x in slots[s])
-            plan.append((s, done[s], done[s] + taken, start, length, slots[s]))
-            done[s] += taken
-            left[s] -= taken
-            if not left[s]:
-                del left[s]
-        start += ends
-    return plan
+            _, i, j = heapq.heappop(waiting)
+            heapq.heappush(released, (math.ceil(reached(i, j + 1) - ROUNDING), i, j))
+        _, i, j = heapq.heappop(released)
+        yield i, j
+        if j + 1 < blocks[i]:
+            heapq.heappush(waiting, (math.floor(reached(i, j + 1) + ROUNDING), i, j + 1))
 
 
 def mix_sources(
@@ -82,14 +66,16 @@ def mix_sources(
     Adds ``block`` (the row's block within its source), ``slot`` (the block's place in the mix) and
     ``place`` (the row's place in its block) to the rows of ``docs``; sorted by ``slot, place`` they
     form the mix. Columns of these names are replaced. Any prefix holds each source's share to
-    within one block, counted since the last source ran out; every row is placed exactly once.
+    within one block, where sources that ran out leave theirs to the others; every row is placed exactly once.
 
     ``weights`` names each source's target; sources it lacks raise an error. Without it the target
     is the row count to the power ``damping``, which lifts small sources over their natural share.
-    Weights are kept to one part in ``cycle``. NULL is a source of its own. One row per source
-    reaches the driver; more than :data:`MAX_SOURCES` raise an error.
+    NULL is a source of its own. One row per source reaches the driver; more than :data:`MAX_SOURCES`
+    raise an error. One task works out the order of the blocks, without their rows, and writes it ``cycle``
+    slots at a time, which has no effect on the order.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     docs = docs.drop("block", "slot", "place")
     counts = {r[0]: r[1] for r in docs.groupBy(source).count().limit(MAX_SOURCES + 1).collect()}
     if len(counts) > MAX_SOURCES:
@@ -99,19 +85,23 @@ def mix_sources(
     if missing := [s for s in counts if s not in weights or weights[s] <= 0]:
         raise ValueError(f"sources without a positive weight: {missing[:5]}")
     ordered = sorted(counts, key=lambda s: (s is None, s))
-    plan = mix_plan({s: -(-counts[s] // block_rows) for s in ordered}, weights, cycle)
-    schema = T.StructType(
-        [T.StructField("_source", docs.schema[source].dataType)]
-        + [T.StructField(c, T.LongType()) for c in ("_first", "_end", "_start", "_length")]
-        + [T.StructField("_slots", T.ArrayType(T.LongType()))]
-    )
+    blocks, targets = [-(-counts[s] // block_rows) for s in ordered], [weights[s] for s in ordered]
+
+    def schedule(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in batches:
+            order, start = pfair_order(blocks, targets), 0
+            while part := list(islice(order, cycle)):
+                yield pd.DataFrame(part, columns=["_index", "_block"]).assign(slot=range(start, start + len(part)))
+                start += len(part)
+
+    plan = materialize(spark.range(0, 1, 1, 1).mapInPandas(schedule, "_index long, _block long, slot long"), spark, "mix-plan")
+    schema = T.StructType([T.StructField("_source", docs.schema[source].dataType), T.StructField("_index", T.LongType())])
+    # At most MAX_SOURCES rows.
+    plan = plan.join(F.broadcast(spark.createDataFrame([(s, i) for i, s in enumerate(ordered)], schema)), "_index")
     rows = numbered(docs.withColumn("_order", F.xxhash64(F.col(key), F.lit("mix"))), source, ["_order", key], "_number")
     rows = rows.withColumns({"block": F.floor(F.col("_number") / block_rows), "place": F.col("_number") % block_rows})
-    of_plan = F.col(source).eqNullSafe(F.col("_source")) & (F.col("block") >= F.col("_first")) & (F.col("block") < F.col("_end"))
-    since, share = F.col("block") - F.col("_first"), F.size("_slots")
-    slot = F.col("_start") + F.floor(since / share) * F.col("_length") + F.get("_slots", (since % share).cast("int"))
-    # One plan row per source and phase: at most MAX_SOURCES sources.
-    return rows.join(F.broadcast(spark.createDataFrame(plan, schema)), of_plan).select(*docs.columns, "block", slot.alias("slot"), "place")
+    of_plan = F.col(source).eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    return rows.join(plan, of_plan).select(*docs.columns, "block", "slot", "place")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,12 +43,29 @@ def test_shards_are_gapless_and_growth_moves_rows_into_the_new_one(spark):
 
 def test_pfair_deviation_stays_below_one_block():
     shares = {"a": 7, "b": 3, "c": 1, None: 2}
-    slots = mixing.pfair_cycle(shares)
+    order = list(mixing.pfair_order(list(shares.values()), list(shares.values())))
+    slots = {s: [t for t, (k, _) in enumerate(order) if k == i] for i, s in enumerate(shares)}
     assert sorted(t for s in slots.values() for t in s) == list(range(13))
     for s, n in shares.items():
         assert all(abs(sum(x < t for x in slots[s]) - t * n / 13) < 1 for t in range(14))
 
 
+@pytest.mark.parametrize(
+    ("blocks", "weights"),
+    [([30000, 20000, 10000], [1 / 2, 1 / 3, 1 / 6]), ([5000] + [1] * 5000, [0.5] + [0.0001] * 5000), ([1, 0, 700, 90, 2000, 90], [3.0, 1.0, 0.2, 1.7, 1.1, 0.01])],
+)
+def test_pfair_keeps_exact_weights_over_any_length(blocks, weights):
+    n, w = np.array(blocks), np.array(weights)
+    had = np.zeros(len(n))
+    finish = np.sort(n / w)
+    level = np.interp(np.arange(n.sum() + 1), np.array([0, *(np.minimum(w * v, n).sum() for v in finish)]), np.array([0, *finish]))
+    for t, (i, j) in enumerate(mixing.pfair_order(blocks, weights)):
+        assert j == had[i]
+        had[i] += 1
+        assert np.abs(had - np.minimum(w * level[t + 1], n)).max() < 1 + 1e-5
+    assert (had == n).all()
+
+
 def test_mix_places_every_row_once(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, (F.col("id") % 7).cast("string")).alias("source"), F.lit(0).alias("slot"))
     rows = mixing.mix_sources(docs, block_rows=8, cycle=50).collect()
