@@ -1,7 +1,8 @@
 """Turn raw documents into sharded training data: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage takes (spark, docs, folder of tables) and returns the documents it keeps; all but the last
-return them with the columns they had. Documents with a NULL id pass the stages that remove by id.
+Each stage takes (spark, docs, folder of tables) and returns the documents it keeps, to be written before
+the next one reads them. The first adds a unique key for every row, by which the later ones remove, since ids may
+repeat or be NULL; the last drops it.
 """
 
 from __future__ import annotations
@@ -18,23 +19,28 @@ from revexport.llm.sharding import SHARDS, rendezvous_shard
 from revexport.llm.toxicity import THRESHOLD, held_out, score_documents
 from revexport.session import materialize
 
+ROW_KEY = "_row_key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents whose toxicity score reaches the threshold."""
+    """Remove documents whose toxicity score reaches the threshold, and give each row left a key."""
     scored = score_documents(docs, read_table(spark, sf_dir, "labels"), ~held_out())
-    return scored.where(F.col("_toxicity") < THRESHOLD).select(*docs.columns)
+    return scored.where(F.col("_toxicity") < THRESHOLD).select(*docs.columns, F.monotonically_increasing_id().alias(ROW_KEY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    classes = materialize(near_duplicate_classes(docs), spark, "classes")
-    return without(docs, classes.where("doc_id <> class_id").select("doc_id"), "doc_id")
+    classes = materialize(near_duplicate_classes(docs, key=ROW_KEY).withColumnRenamed("doc_id", ROW_KEY), spark, "classes")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    kept = classes.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("class_id").agg(F.min(rank).alias("first"))
+    gone = classes.select(ROW_KEY).join(kept.select(f"first.{ROW_KEY}"), ROW_KEY, "left_anti")
+    return without(docs, materialize(gone, spark, "copies"), ROW_KEY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents of which a twentieth or more stands word for word in benchmark items."""
-    found = materialize(contaminated_documents(docs, read_table(spark, sf_dir, "benchmark")), spark, "contaminated")
-    return without(docs, found.where("contaminated").select("doc_id"), "doc_id")
+    found = materialize(contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"), key=ROW_KEY), spark, "contaminated")
+    return without(docs, found.where("contaminated").select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents over shards by their id; ``slot`` keeps the order of the mix within a shard."""
-    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    columns = [c for c in docs.columns if c not in ("shard", "slot", ROW_KEY)]
     try:
         rows = docs.select(*columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     except AnalysisException:  # rows that come from no file have no order to keep

@@ -88,3 +88,20 @@ def test_pipeline_keeps_one_of_each_group_and_all_columns(spark, odd_dir):
     assert final.columns == [*docs.columns, "shard", "slot"]
     assert 0.7 * docs.count() < len(kept) < docs.count()
     assert max(Counter(r.text for r in kept).values()) == 1
+
+
+def test_pipeline_tells_rows_with_equal_or_no_ids_apart(spark, scratch_dir):
+    """Made-up texts; ids repeat, with the same text and with others, or are missing."""
+    text = {name: " ".join(f"{name}{i}" for i in range(40)) for name in ("apple", "birch", "cedar", "daisy", "elder", "quiz")}
+    rows = [(1, "apple"), (1, "apple"), (None, "apple"), (2, "birch"), (3, "birch"), (3, "cedar"), (None, "daisy"), (None, "daisy"), (None, "quiz"), (4, "quiz"), (4, "elder")]
+    tables = {
+        "documents": spark.createDataFrame([(i, text[t], "web") for i, t in rows], "doc_id long, text string, source string"),
+        "labels": spark.createDataFrame([], "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([(1, text["quiz"])], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    final = corpus_pipeline.run(spark, scratch_dir)
+    assert final.columns == ["doc_id", "text", "source", "shard", "slot"]
+    want = [(1, "apple"), (2, "birch"), (3, "cedar"), (None, "daisy"), (4, "elder")]
+    assert Counter((r.doc_id, r.text) for r in final.collect()) == Counter((i, text[t]) for i, t in want)
