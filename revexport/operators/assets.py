@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from revexport.operators.sinks import attempt_tag
 from revexport.session import materialize, ship_package
-from revexport.storage import resolve_root
+from revexport.storage import arrow_address, resolve_root
 
 COPIED = "copied"
 SKIPPED = "skipped"
@@ -77,6 +77,7 @@ class _SourceStores:
 
     def open(self, src: str):
         """``(filesystem, path)`` of a source. Names are taken as they are, with ``%`` and spaces."""
+        src = arrow_address(src).removeprefix("file://")
         if "://" not in src:
             return self._local, src
         scheme, _, authority, name = src.split("/", 3)

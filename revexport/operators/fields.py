@@ -41,17 +41,26 @@ def dedup_field_rows(table: DataFrame, values: Sequence[str], count_column: str
     return g.select(*cols)
 
 
-def attach_field(keys: DataFrame, field: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Left-join a reduced field table to ``keys`` on ``(nid, cur)``.
+def collect_values(table: DataFrame, column: str) -> DataFrame:
+    """A multi-valued field table with one row per ``(nid, vid)``: the non-NULL values of ``column``.
+
+    They stand in ascending order with repeats kept; a revision without any has NULL, not an empty array.
+    """
+    values = F.sort_array(F.collect_list(column))
+    return table.groupBy(*KEY).agg(F.when(F.size(values) > 0, values).alias(column))
+
+
+def attach_field(keys: DataFrame, field: DataFrame, columns: dict[str, str], on: str = "cur") -> DataFrame:
+    """Left-join a reduced field table to ``keys`` on ``nid`` and the revision that column ``on`` of ``keys`` names.
 
     ``columns`` maps field columns to their output names. Rows whose ``cur`` is NULL, or whose
     revision has no field row, get NULLs. The join keys include ``nid``, so NULL ``cur`` values
     still hash apart and no partition collects them.
     """
     f = field.select(
-        "nid", F.col("vid").alias("cur"), *[F.col(src).alias(dst) for src, dst in columns.items()]
+        "nid", F.col("vid").alias(on), *[F.col(src).alias(dst) for src, dst in columns.items()]
     )
-    return keys.join(f, ["nid", "cur"], "left")
+    return keys.join(f, ["nid", on], "left")
 
 
 def duplicate_rows(table: DataFrame, name: str, values: Sequence[str]) -> DataFrame:

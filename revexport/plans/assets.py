@@ -97,34 +97,22 @@ def pending_only(manifest: DataFrame, present: DataFrame) -> DataFrame:
 
 
 def volume(tables: SourceTables, root: str = "") -> DataFrame:
-    """Per component: pending ``assets``, distinct file ids behind them and their total ``bytes``."""
+    """Per component: pending ``assets``, distinct file ids behind them and the ``bytes`` to copy.
+
+    A file that several records use is copied into each of their folders, so its size counts for each copy.
+    """
     d = manifest_details(tables, root).where(F.col("status") == PENDING)
-    files = tables.table("files").select("fid", "filename", "filesize")
-    art = d.where(F.col("component") == "article")
-    art_fids = art.select(F.lit("article").alias("component"), "fid")
-    # An author's photo file ids: photo ids of its revisions whose file carries the row's name.
-    revs = author_revisions(tables).where(F.col("field_photo_fid").isNotNull()).select(
-        "nid", F.col("field_photo_fid").alias("fid")
-    )
-    named = lookup_files(revs, "fid", tables.table("files"), {"filename": "_name"})
-    auth = d.where(F.col("component") == "author").select("nid", F.col("raw").alias("_name"))
-    auth_fids = auth.join(named, ["nid", "_name"]).select(F.lit("author").alias("component"), "fid")
-    fids = art_fids.unionByName(auth_fids).distinct()
-    sized = fids.join(files, "fid", "left").groupBy("component").agg(
-        F.count(F.lit(1)).alias("fids"), F.coalesce(F.sum("filesize"), F.lit(0)).cast("long").alias("bytes")
-    )
-    counts = d.groupBy("component").agg(F.count(F.lit(1)).alias("assets"))
+    article_files = d.where(F.col("component") == "article").select("component", "fid")
+    # An author's photo file: of the files that its revisions name and that carry the asset's name, the latest.
+    revs = author_revisions(tables).where(F.col("field_photo_fid").isNotNull()).select("nid", F.col("field_photo_fid").alias("fid"))
+    named = lookup_files(revs, "fid", tables.table("files"), {"filename": "raw"}).groupBy("nid", "raw").agg(F.max("fid").alias("fid"))
+    author_files = d.where(F.col("component") == "author").select("component", "nid", "raw").join(named, ["nid", "raw"]).select("component", "fid")
+    sized = lookup_files(article_files.unionByName(author_files), "fid", tables.table("files"), {"filesize": "_bytes"})
+    per_file = sized.groupBy("component", "fid").agg(F.count(F.lit(1)).alias("copies"), F.sum("_bytes").alias("bytes"))
+    totals = per_file.groupBy("component").agg(F.sum("copies").alias("assets"), F.count(F.lit(1)).alias("fids"), F.sum("bytes").alias("bytes"))
     comps = tables.spark.createDataFrame([("article",), ("author",)], "component string")
-    return (
-        comps.join(counts, "component", "left")
-        .join(sized, "component", "left")
-        .select(
-            "component",
-            F.coalesce("assets", F.lit(0)).cast("long").alias("assets"),
-            F.coalesce("fids", F.lit(0)).cast("long").alias("fids"),
-            F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
-        )
-    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("assets", "fids", "bytes")]
+    return comps.join(totals, "component", "left").select("component", *counts)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -168,20 +156,16 @@ SELECT DISTINCT component, nid, raw, reason FROM ({ASSET_MANIFEST_DETAILS_SQL})
 
 ASSET_VOLUME_SQL = f"""
 WITH d AS (SELECT * FROM ({ASSET_MANIFEST_DETAILS_SQL}) WHERE reason IS NULL),
-auth_fids AS (
-  SELECT DISTINCT 'author' AS component, r.field_photo_fid AS fid
-  FROM d JOIN content_type_author r ON r.nid = d.nid
-  JOIN files f ON f.fid = r.field_photo_fid AND f.filename = d.raw
-  JOIN node n ON n.nid = d.nid AND n.type = 'author'
-  WHERE d.component = 'author'),
-fids AS (SELECT DISTINCT component, fid FROM d WHERE component = 'article' UNION SELECT * FROM auth_fids),
-sized AS (SELECT component, count(*) AS fids, coalesce(sum(f.filesize), 0) AS bytes
-          FROM fids LEFT JOIN files f ON f.fid = fids.fid GROUP BY component),
-counts AS (SELECT component, count(*) AS assets FROM d GROUP BY component),
-comps AS (SELECT * FROM (VALUES ('article'), ('author')) v(component))
-SELECT c.component, coalesce(n.assets, 0) AS assets, coalesce(s.fids, 0) AS fids,
-       coalesce(s.bytes, 0)::BIGINT AS bytes
-FROM comps c LEFT JOIN counts n ON n.component = c.component LEFT JOIN sized s ON s.component = c.component
+one_file AS (
+  SELECT component, nid, dst, fid FROM d WHERE component = 'article'
+  UNION ALL
+  SELECT d.component, d.nid, d.dst, max(f.fid)
+  FROM d JOIN content_type_author r ON r.nid = d.nid JOIN files f ON f.fid = r.field_photo_fid AND f.filename = d.raw
+  WHERE d.component = 'author' GROUP BY ALL)
+SELECT c.component, count(o.fid) AS assets, count(DISTINCT o.fid) AS fids, coalesce(sum(f.filesize), 0)::BIGINT AS bytes
+FROM (VALUES ('article'), ('author')) c(component)
+LEFT JOIN one_file o ON o.component = c.component LEFT JOIN files f ON f.fid = o.fid
+GROUP BY c.component
 """
 
 

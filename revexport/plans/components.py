@@ -20,17 +20,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revexport.functions.documents import document_path, json_document
 from revexport.functions.text import decode_text
 from revexport.operators.bylines import attach_bylines, collect_bylines
-from revexport.operators.fields import attach_field, dedup_field_rows
+from revexport.operators.fields import attach_field, collect_values, dedup_field_rows
 from revexport.operators.lookups import lookup_files
 from revexport.operators.revisions import ALL, CURRENT, revision_keys
 from revexport.operators.selection import paginate
-from revexport.sources.schemas import value_columns
 from revexport.sources.tables import SourceTables
 
 
@@ -39,20 +39,27 @@ class FieldSpec:
     """One single-valued field table and the output name of each exported value column.
 
     ``decoders`` maps an output name to an expression applied to the stored value, for example
-    :func:`revexport.functions.text.decode_text` for body bytes.
+    :func:`revexport.functions.text.decode_text` for body bytes. With ``many`` the table holds several rows
+    per revision, and each column becomes the array of its non-NULL values, ascending.
     """
 
     table: str
     columns: Mapping[str, str]
     decoders: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    many: bool = False
 
 
 @dataclass(frozen=True)
 class ComponentSpec:
     """An exportable content type.
 
+    A type with tables of its own declares their columns in ``schemas``; :meth:`tables` then reads and checks
+    them like the built-in ones, and ranges and pages work on them. ``node_type`` limits the export to entities
+    whose node has exactly this type. ``revision_columns`` maps columns of the revision table to output
+    names; they come from the chosen revision, also where the node names another.
+
     ``columns`` fixes the record's column order; when empty, records hold ``nid, vid, title``,
-    the field outputs in spec order, the image columns, ``byline_ids`` and, for policy
+    the revision and field outputs in spec order, the image columns, ``byline_ids`` and, for policy
     ``'all'``, ``is_current``. ``transform`` runs on the records before documents are made;
     ``assets`` maps the records to an asset manifest (``component, nid, src, dst, status``) that
     is copied after the documents are written.
@@ -67,12 +74,19 @@ class ComponentSpec:
     columns: tuple[str, ...] = ()
     transform: Callable[[DataFrame], DataFrame] | None = None
     assets: Callable[[DataFrame], DataFrame] | None = None
+    schemas: Mapping[str, T.StructType] = field(default_factory=dict)
+    node_type: str | None = None
+    revision_columns: Mapping[str, str] = field(default_factory=dict)
+
+    def tables(self, spark: SparkSession, root: str) -> SourceTables:
+        """The Parquet tables under ``root``, those that the spec declares included."""
+        return SourceTables.parquet(spark, root, schemas=self.schemas)
 
     def record_columns(self) -> list[str]:
         if self.columns:
             cols = list(self.columns)
         else:
-            cols = ["nid", "vid", "title"]
+            cols = ["nid", "vid", "title", *self.revision_columns.values()]
             cols += [out for f in self.fields for out in f.columns.values()]
             if self.master_image:
                 cols += ["master_image_filename", "master_image_filepath"]
@@ -129,7 +143,7 @@ def key_order() -> tuple:
 
 def reduced_field(tables: SourceTables, table: str) -> DataFrame:
     """A single-valued field table reduced to one row per ``(nid, vid)``."""
-    return dedup_field_rows(tables.table(table), value_columns(table))
+    return dedup_field_rows(tables.table(table), tables.value_columns(table))
 
 
 def component_keys(
@@ -142,7 +156,10 @@ def component_keys(
 ) -> tuple[SourceTables, DataFrame]:
     """The id-restricted tables and the (paged) revision keys of ``spec``."""
     t = tables.nid_between(lo, hi)
-    keys = revision_keys(t.table(spec.revision_table), t.table("node"), spec.policy)
+    revisions = t.table(spec.revision_table)
+    if spec.node_type is not None:
+        revisions = revisions.join(t.table("node").where(F.col("type") == spec.node_type), "nid", "left_semi")
+    keys = revision_keys(revisions, t.table("node"), spec.policy)
     if offset or number is not None:
         keys = paginate(keys, key_order(), offset, number)
     return t, keys
@@ -164,7 +181,11 @@ def with_fields(tables: SourceTables, keys: DataFrame, fields: tuple[FieldSpec,
     """Attach the outputs of each field spec, decoded where the spec says so."""
     df = keys
     for f in fields:
-        df = attach_field(df, reduced_field(tables, f.table), dict(f.columns))
+        if f.many:
+            for column, out in f.columns.items():
+                df = attach_field(df, collect_values(tables.table(f.table), column), {column: out})
+        else:
+            df = attach_field(df, reduced_field(tables, f.table), dict(f.columns))
         for out, decoder in f.decoders.items():
             df = df.withColumn(out, decoder(F.col(out)))
     return df
@@ -185,7 +206,12 @@ def component_records(
     rows and are NULL when the node names no revision of the entity.
     """
     t, keys = component_keys(tables, spec, lo, hi, offset, number)
-    df = with_master_image(t, keys) if spec.master_image else keys
+    df = keys
+    if spec.revision_columns:
+        rows = dedup_field_rows(t.table(spec.revision_table), list(spec.revision_columns))
+        df = attach_field(df, rows, dict(spec.revision_columns), on="vid")
+    if spec.master_image:
+        df = with_master_image(t, df)
     df = with_fields(t, df, spec.fields)
     if spec.bylines:
         df = attach_bylines(df, collect_bylines(t.table("content_field_byline"), spec.bylines))

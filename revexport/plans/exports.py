@@ -18,8 +18,8 @@ from revexport.operators.sinks import read_document_tree, write_document_tree
 from revexport.plans.articles import article_records, article_revision_records
 from revexport.plans.assets import asset_manifest_rows
 from revexport.plans.authors import AUTHOR_COLUMNS, author_records
-from revexport.plans.components import ALL, ARTICLE, CURRENT, component_records
-from revexport.plans.custom import HEADLINE, spec_records_with_paths
+from revexport.plans.components import ALL, ARTICLE, CURRENT, ComponentSpec, component_records
+from revexport.plans.custom import BLOGPOST, HEADLINE, spec_records_with_paths
 from revexport.plans.documents import addressed, all_documents
 from revexport.plans.incremental import DEFAULT_SINCE, ArticleTable, changed_article_records, next_watermark
 from revexport.session import fresh_dir, materialize
@@ -118,6 +118,11 @@ def custom_component_all_revisions(spark: SparkSession, sf_dir: str, out_root: s
     return write_records(records.drop("is_current"), HEADLINE.name, out_root)
 
 
+def content_type_export(spark: SparkSession, sf_dir: str, spec: ComponentSpec = BLOGPOST, out_root: str | None = None, **selection) -> DataFrame:
+    """Export a content type that brings its own tables, declared in its spec; here blog posts."""
+    return write_records(spec_records_with_paths(spec.tables(spark, sf_dir), spec, **selection), spec.name, out_root)
+
+
 def author_revision_documents(spark: SparkSession, sf_dir: str, out_root: str | None = None) -> DataFrame:
     """Write one document per author, for the current revision, and return what the tree then holds."""
     root = out_root or fresh_dir(spark, "export")

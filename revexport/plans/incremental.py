@@ -13,12 +13,12 @@ import json
 import uuid
 from datetime import datetime
 
-
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revexport.operators.sinks import write_file_atomically
-from revexport.storage import first_data_file, pinned_layout, resolve_root
+from revexport.storage import pinned_layout, resolve_root
 from revexport.plans.articles import ARTICLE_RECORDS_SQL, article_records
 from revexport.sources.tables import SourceTables
 
@@ -76,7 +76,7 @@ class ArticleTable:
     def read(self) -> DataFrame | None:
         """The table's rows, or None while it holds none (no run has written a record yet)."""
         fs, base = resolve_root(self.data)
-        if first_data_file(fs, base) is None:
+        if not any("=" in f.base_name for f in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))):
             return None
         return self.spark.read.parquet(self.data).drop("bucket")
 

@@ -9,6 +9,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
+from revexport.storage import resolve_root
+
 # Settings the export jobs are planned for: adaptive execution re-plans joins from measured
 # sizes and splits skewed partitions (one file or author may hold a large share of rows).
 RECOMMENDED_CONF: dict[str, str] = {
@@ -78,11 +80,11 @@ def ship_package(spark: SparkSession) -> None:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = f"{fresh_dir(spark, 'package')}.zip"
-    if "://" in archive:
-        local = os.path.join(tempfile.mkdtemp(prefix="revexport-pkg-"), "revexport.zip")
+    if archive.startswith(("/", "file:")):
+        local = resolve_root(archive)[1]
+        os.makedirs(os.path.dirname(local), exist_ok=True)
     else:
-        os.makedirs(os.path.dirname(archive), exist_ok=True)
-        local = archive
+        local = os.path.join(tempfile.mkdtemp(prefix="revexport-pkg-"), "revexport.zip")
     with zipfile.ZipFile(local, "w") as z:
         for folder, _, names in os.walk(package_dir):
             for name in names:

@@ -10,6 +10,8 @@ replica or a dump when the source is being written to.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,14 +33,16 @@ def jdbc_reader(
     partitions: int = 8,
     fetchsize: int = 10_000,
     table_names: dict[str, str] | None = None,
+    schemas: Mapping[str, T.StructType] | None = None,
 ):
-    """A reader function for :class:`SourceTables` backed by JDBC."""
+    """A reader function for :class:`SourceTables` backed by JDBC; ``schemas`` declares further tables."""
+    declared = {**SCHEMAS, **(schemas or {})}
     props = {"fetchsize": str(fetchsize), **(properties or {})}
     names = table_names or {}
 
     def read(name: str) -> DataFrame:
         db_table = names.get(name, name)
-        key = PARTITION_KEYS[name]
+        key = PARTITION_KEYS.get(name, "nid")
         # MIN and MAX are pushed into the database, which quotes names in its own dialect.
         whole = spark.read.format("jdbc").options(url=url, dbtable=db_table, pushDownAggregate="true", **props)
         lo, hi = whole.load().agg(F.min(key), F.max(key)).first()
@@ -58,7 +62,7 @@ def jdbc_reader(
         # the declared schema. Any other difference fails the read.
         by_lower = {c.lower(): c for c in raw.columns}
         problems, cols = [], []
-        for f in SCHEMAS[name].fields:
+        for f in declared[name].fields:
             src = by_lower.get(f.name.lower())
             if src is None:
                 problems.append(f"missing column {f.name}")
@@ -69,11 +73,11 @@ def jdbc_reader(
             cols.append(F.col(src).cast(f.dataType).alias(f.name))
         if problems:
             raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-        return conform(name, raw.select(*cols))
+        return conform(name, raw.select(*cols), declared[name])
 
     return read
 
 
 def jdbc_tables(spark: SparkSession, url: str, **options) -> SourceTables:
     """The source tables read from a JDBC database; see :func:`jdbc_reader` for the options."""
-    return SourceTables(spark, jdbc_reader(spark, url, **options))
+    return SourceTables(spark, jdbc_reader(spark, url, **options), options.get("schemas"))

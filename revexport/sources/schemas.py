@@ -15,28 +15,29 @@ _B = T.BinaryType()
 _TS = T.TimestampType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def table_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """The schema of a table with these columns, all nullable."""
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-NODE = _struct(
+NODE = table_schema(
     ("nid", _L), ("vid", _L), ("type", _S), ("title", _S),
     ("status", _L), ("created", _TS), ("changed", _TS),
 )
 
-CONTENT_TYPE_ARTICLE = _struct(
+CONTENT_TYPE_ARTICLE = table_schema(
     ("vid", _L), ("nid", _L),
     ("field_audiovideo_embed_value", _S), ("field_in_depth_value", _S),
 )
 
-CONTENT_TYPE_AUTHOR = _struct(
+CONTENT_TYPE_AUTHOR = table_schema(
     ("vid", _L), ("nid", _L),
     ("field_author_title_value", _S), ("field_contrib_bio_value", _S),
     ("field_author_bio_value", _S), ("field_author_bio_short_value", _S),
     ("field_twitter_user_value", _S), ("field_photo_fid", _L),
 )
 
-FILES = _struct(
+FILES = table_schema(
     ("fid", _L), ("filename", _S), ("filepath", _S), ("filemime", _S),
     ("filesize", _L), ("status", _L), ("timestamp", _TS),
 )
@@ -52,7 +53,7 @@ SINGLE_VALUED_FIELDS: dict[str, tuple[tuple[str, T.DataType], ...]] = {
     "content_field_master_image": (("field_master_image_fid", _L), ("field_master_image_data", _S)),
 }
 
-CONTENT_FIELD_BYLINE = _struct(("nid", _L), ("vid", _L), ("delta", _L), ("field_byline_nid", _L))
+CONTENT_FIELD_BYLINE = table_schema(("nid", _L), ("vid", _L), ("delta", _L), ("field_byline_nid", _L))
 
 SCHEMAS: dict[str, T.StructType] = {
     "node": NODE,
@@ -61,7 +62,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "files": FILES,
     "content_field_byline": CONTENT_FIELD_BYLINE,
     **{
-        name: _struct(("nid", _L), ("vid", _L), *values)
+        name: table_schema(("nid", _L), ("vid", _L), *values)
         for name, values in SINGLE_VALUED_FIELDS.items()
     },
 }
@@ -72,9 +73,6 @@ PARTITION_KEYS: dict[str, str] = {name: ("fid" if name == "files" else "nid") fo
 # Tables whose rows belong to one article revision, keyed by (nid, vid).
 FIELD_TABLES: tuple[str, ...] = (*SINGLE_VALUED_FIELDS, "content_field_byline")
 
-# Tables carrying a node id, so that an id range can be applied when they are read.
-NID_TABLES: frozenset[str] = frozenset(name for name in SCHEMAS if name != "files")
-
 
 def value_columns(table: str) -> list[str]:
     """Columns after ``nid`` and ``vid`` of a single-valued field table, in table order."""

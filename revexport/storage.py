@@ -4,31 +4,33 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 from pyarrow import fs as pafs
 
+
+def arrow_address(root: str) -> str:
+    """``root`` as pyarrow spells it: Spark's ``s3a`` and ``s3n`` schemes become ``s3``, ``scheme:/path``
+    becomes ``scheme:///path``, and local paths stay."""
+    found = re.match(r"([A-Za-z][A-Za-z0-9+.-]+):(/.*)", root)
+    if not found:
+        return root
+    scheme, rest = found.groups()
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return f"{scheme}:{rest}" if rest.startswith("//") else f"{scheme}://{rest}"
+
+
 def resolve_root(root: str):
-    """``(filesystem, base path)`` for a local path or a filesystem URI."""
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), os.path.abspath(root)
-
-
-def first_data_file(fs, base: str) -> str | None:
-    """``base`` itself when it is a file, else the first visible data file below it."""
-    info = fs.get_file_info(base)
-    if info.type == pafs.FileType.File:
-        return base
-    if info.type != pafs.FileType.Directory:
-        return None
-    found = fs.get_file_info(pafs.FileSelector(base, recursive=True))
-    visible = [
-        f.path
-        for f in found
-        if f.type == pafs.FileType.File
-        and not any(part.startswith(("_", ".")) and "=" not in part for part in os.path.relpath(f.path, base).split("/"))
-    ]
-    return min(visible) if visible else None
+    """``(filesystem, base path)`` for a local path or any address that Spark takes and pyarrow can open.
+
+    Names in a local address are taken as they are, with ``%`` and spaces.
+    """
+    address = arrow_address(root)
+    if address.startswith("file:///"):
+        address = address[len("file://") :]
+    if "://" in address:
+        return pafs.FileSystem.from_uri(address)
+    return pafs.LocalFileSystem(), os.path.abspath(address)
 
 
 def pinned_layout(root: str, proposed: dict) -> dict:

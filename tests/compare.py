@@ -20,7 +20,7 @@ TABLES = (
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in (*TABLES, "output_listing"):
+    for t in (*TABLES, "output_listing", "content_type_blogpost", "content_field_short_body", "content_field_related_articles"):
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con

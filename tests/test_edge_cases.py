@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from revexport.operators.selection import paginate
 from revexport.plans.articles import article_records
+from revexport.plans.assets import volume
 from revexport.plans.authors import author_records
 from revexport.plans.documents import all_documents
-from tests.edge_tables import DEK, edge_tables
+from tests.edge_tables import DEK, T0, edge_tables
 
 
 def _by_nid(df):
@@ -110,3 +111,12 @@ def test_author_offset_page_orders_null_vid_first(spark):
     assert sorted(rest, key=lambda k: (k[0], -1 if k[1] is None else k[1])) == ordered[1:]
     first_two = [(r["nid"], r["vid"]) for r in author_records(tables, offset=0, number=2).collect()]
     assert sorted(first_two) == sorted(ordered[:2])
+
+
+def test_volume_counts_every_copy_of_a_file(spark):
+    """Two articles share a 10-byte image; an author's two revisions name different photos of one file name."""
+    image = [(1, 11, 7, None), (3, 31, 7, None)]
+    authors = [(1020, 102, "Intern", None, None, None, None, 8), (1021, 102, "Reporter", None, None, None, None, 9)]
+    files = [(7, "upload.jpg", "files/images/a.jpg", "image/jpeg", 10, 1, T0), (8, "face.png", "files/photo/x", "image/png", 5, 1, T0), (9, "face.png", "files/photo/y", "image/png", 6, 1, T0)]
+    tables = edge_tables(spark, content_field_master_image=image, content_type_author=authors, files=files)
+    assert {tuple(r) for r in volume(tables).collect()} == {("article", 2, 1, 20), ("author", 1, 1, 6)}

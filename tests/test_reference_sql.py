@@ -10,6 +10,7 @@ from revexport.plans import audits as X
 from revexport.plans import authors as U
 from revexport.plans import custom as C
 from revexport.plans import documents as D
+from revexport.plans import exports as W
 from revexport.plans import incremental as I
 from revexport.plans import outputs as O
 from revexport.plans import tree_audit as T
@@ -56,6 +57,7 @@ CASES = [
     (X.content_type_inventory, X.CONTENT_TYPE_INVENTORY_SQL),
     (X.export_summary, X.EXPORT_SUMMARY_SQL),
     (C.custom_component, C.HEADLINE_SQL),
+    (W.content_type_export, C.BLOGPOST_SQL),
     (I.incremental_article_export, I.INCREMENTAL_ARTICLES_SQL),
     (O.document_sink, O.DOCUMENT_SINK_STATUS_SQL),
     (O.document_tree_readback, A.ARTICLE_RECORDS_SQL),

@@ -8,12 +8,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from revexport.operators.sinks import write_document_tree
 from revexport.plans.articles import article_records
 from revexport.plans.assets import asset_manifest_rows
 from revexport.sources.jdbc import jdbc_tables
 from revexport.sources.schemas import SCHEMAS
 from revexport.sources.snapshot import snapshot_tables
 from revexport.sources.tables import SchemaMismatch, SourceTables
+from revexport.storage import arrow_address
 from revexport.streaming.article_stream import ARTICLE_SOURCES, ArticleStreamExport
 from tests.compare import rows_of_spark
 
@@ -162,5 +164,17 @@ def test_one_file_without_a_column_fails_the_table(spark, small_dir, scratch_dir
     assert SourceTables.parquet(spark, scratch_dir).table("files").count() == files.count()
     files.drop("filepath").write.mode("append").parquet(folder)
     files.write.mode("append").parquet(folder)
-    with pytest.raises(SchemaMismatch, match="filepath"):
-        SourceTables.parquet(spark, scratch_dir).table("files")
+    # A store that Spark can open and pyarrow cannot.
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.store.link.{scratch_dir}", f"file://{scratch_dir}")
+    for root in (scratch_dir, f"file:{scratch_dir}", f"file://{scratch_dir}", f"viewfs://store{scratch_dir}"):
+        with pytest.raises(SchemaMismatch, match="filepath"):
+            SourceTables.parquet(spark, root).table("files")
+
+
+def test_addresses_are_spelled_as_pyarrow_takes_them(spark, small_dir, scratch_dir):
+    spelled = {"s3a://bucket/a b": "s3://bucket/a b", "file:/tmp/x": "file:///tmp/x", "hdfs://host:9000/x": "hdfs://host:9000/x", "/tmp/a:b": "/tmp/a:b", "x": "x"}
+    assert {a: arrow_address(a) for a in spelled} == spelled
+    docs = spark.createDataFrame([("article/1/2.orig.json", "{}")], "path string, json string")
+    for i, root in enumerate((f"file:{scratch_dir}", f"file://{scratch_dir}", scratch_dir)):
+        assert write_document_tree(docs, f"{root}/100% {i}").first().status == "written"
+        assert os.path.exists(f"{scratch_dir}/100% {i}/article/1/2.orig.json")
