@@ -30,26 +30,31 @@ def member_filter(members: DataFrame, columns: list[str], bits: int = 1 << 20) -
     return F.call_function("shiftright", found, (bit % 32).cast("int")).bitwiseAND(F.lit(1)) == 1
 
 
-def numbered(rows: DataFrame, group: str, order: list[str], name: str, buckets: int = 256, bucket: Column | None = None) -> DataFrame:
-    """Number the rows of each ``group`` from 0 without gaps, in column ``name``.
+def group_label(group: Column) -> Column:
+    """A text that tells groups apart and is never NULL, so that tables join on it by plain equality."""
+    return F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit(""))
+
+
+def numbered(rows: DataFrame, group: str, order: list[str | Column], name: str, buckets: int = 256, bucket: Column | None = None) -> DataFrame:
+    """Number the rows of each ``group`` from 0 without gaps, in column ``name``, which replaces one of that name.
 
     A group may hold most of all rows, so it is never brought together: rows are dealt into
     ``buckets`` by a hash of ``order``, numbered within their bucket, and shifted by the sizes of
     the group's earlier buckets. NULL groups are numbered like any other. ``order`` must tell rows
     apart for the numbering to be the same on every run; equal rows get different numbers. With a
-    ``bucket`` of the caller's, numbers follow the buckets' own order.
+    ``bucket`` of the caller's, numbers follow the buckets' own order. The rows themselves are shuffled once.
     """
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)) if bucket is None else bucket)
-    sizes = dealt.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_group", "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order)) - 1
-    return (
-        dealt.withColumn("_within", within)
-        .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_of")), "left")
-        .withColumn(name, F.col("_start") + F.col("_within"))
-        .drop("_bucket", "_within", "_group", "_of", "_start")
+    dealt = rows.select(
+        F.struct(*[c for c in rows.columns if c != name]).alias("row"),
+        group_label(F.col(group)).alias("label"),
+        (F.pmod(F.xxhash64(*order), F.lit(buckets)) if bucket is None else bucket).alias("bucket"),
+        F.struct(*order).alias("order"),
     )
+    sizes = dealt.groupBy("label", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("label").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("label", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("order")) - 1
+    return dealt.withColumn("within", within).join(starts, ["label", "bucket"]).select("row.*", (F.col("start") + F.col("within")).alias(name))
 
 
 def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -11,9 +11,8 @@ from itertools import accumulate, islice
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from revexport.llm.common import numbered, read_table
+from revexport.llm.common import group_label, numbered, read_table
 from revexport.session import materialize, ship_package
 
 CYCLE = 1000
@@ -77,9 +76,11 @@ def mix_sources(
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.drop("block", "slot", "place")
-    counts = {r[0]: r[1] for r in docs.groupBy(source).count().limit(MAX_SOURCES + 1).collect()}
-    if len(counts) > MAX_SOURCES:
+    sizes = docs.select(F.col(source).alias("source"), group_label(F.col(source)).alias("label")).groupBy("source", "label").agg(F.count(F.lit(1)))
+    found = sizes.limit(MAX_SOURCES + 1).collect()
+    if len(found) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
+    counts, labels = {r[0]: r[2] for r in found}, {r[0]: r[1] for r in found}
     if weights is None:
         weights = {s: n**damping for s, n in counts.items()}
     if missing := [s for s in counts if s not in weights or weights[s] <= 0]:
@@ -91,17 +92,18 @@ def mix_sources(
         for _ in batches:
             order, start = pfair_order(blocks, targets), 0
             while part := list(islice(order, cycle)):
-                yield pd.DataFrame(part, columns=["_index", "_block"]).assign(slot=range(start, start + len(part)))
+                yield pd.DataFrame(part, columns=["index", "block"]).assign(slot=range(start, start + len(part)))
                 start += len(part)
 
-    plan = materialize(spark.range(0, 1, 1, 1).mapInPandas(schedule, "_index long, _block long, slot long"), spark, "mix-plan")
-    schema = T.StructType([T.StructField("_source", docs.schema[source].dataType), T.StructField("_index", T.LongType())])
+    plan = materialize(spark.range(0, 1, 1, 1).mapInPandas(schedule, "index long, block long, slot long"), spark, "mix-plan")
     # At most MAX_SOURCES rows.
-    plan = plan.join(F.broadcast(spark.createDataFrame([(s, i) for i, s in enumerate(ordered)], schema)), "_index")
-    rows = numbered(docs.withColumn("_order", F.xxhash64(F.col(key), F.lit("mix"))), source, ["_order", key], "_number")
-    rows = rows.withColumns({"block": F.floor(F.col("_number") / block_rows), "place": F.col("_number") % block_rows})
-    of_plan = F.col(source).eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
-    return rows.join(plan, of_plan).select(*docs.columns, "block", "slot", "place")
+    plan = plan.join(F.broadcast(spark.createDataFrame([(i, labels[s]) for i, s in enumerate(ordered)], "index long, label string")), "index")
+    rows = numbered(docs, source, [F.xxhash64(F.col(key), F.lit("mix")), key], "place")
+    rows = rows.select(
+        F.struct(*docs.columns).alias("row"), group_label(F.col(source)).alias("label"),
+        F.floor(F.col("place") / block_rows).alias("block"), (F.col("place") % block_rows).alias("place"),
+    )
+    return rows.join(plan.drop("index"), ["label", "block"]).select("row.*", "block", "slot", "place")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -120,10 +120,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, learn: Column, key: str
 
     Adds ``_toxicity`` to every row of ``docs``, NULL and empty texts included. Only labels of documents in ``docs``
     for which ``learn`` holds are used, at most :data:`TRAIN_ROWS` of them (those of the smallest key hash). Half of
-    each class teach the lexicon, three tenths the trees, the rest the calibration. :func:`lexicon_score` counts as
-    much as :data:`LEXICON_WORTH` labels of the rarer class, so a few labels don't decide alone; with fewer than two
-    labels of a class it is the score. Labels that are NULL are ignored; repeated rows get equal scores; an empty
-    table gives an empty result. Further columns stay as they are.
+    each class teach the lexicon (at most :data:`LEXICON_ROWS` entries, the most telling ones), three tenths the
+    trees, the rest the calibration. :func:`lexicon_score` counts as much as :data:`LEXICON_WORTH` labels of the
+    rarer class, so a few labels don't decide alone; with fewer than two labels of a class it is the score. Labels
+    that are NULL are ignored; repeated rows get equal scores; an empty table gives an empty result. Further columns
+    stay as they are.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -145,7 +146,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, learn: Column, key: str
     part = F.get(F.array(*map(F.lit, PARTS)), (F.col("_number") % len(PARTS)).cast("int"))
     chosen = numbered(chosen, "toxic", ["_key"], "_number").select("_key", "toxic", part.alias("part"))
     # At most TRAIN_ROWS rows of three numbers.
-    train = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(text), "toxic", "part")
+    train = docs.select(F.col(key).alias("_key"), F.col(text)).join(F.broadcast(chosen), "_key").select(F.col(text), "toxic", "part")
     train = materialize(train, spark, "toxic-train")
     measures = measured(learn_lexicon(train.where("part < 5").select(F.col(text).alias("text"), "toxic")))
     known = materialize(train.where("part >= 5").select("toxic", "part", array_to_vector(measures).alias("_features")), spark, "toxic-features")

@@ -67,9 +67,9 @@ def test_pfair_keeps_exact_weights_over_any_length(blocks, weights):
 
 
 def test_mix_places_every_row_once(spark):
-    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, (F.col("id") % 7).cast("string")).alias("source"), F.lit(0).alias("slot"))
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, (F.col("id") % 7).cast("string")).alias("source"), F.lit(0).alias("slot"), F.lit(7).alias("_block"), F.lit(8).alias("_number"))
     rows = mixing.mix_sources(docs, block_rows=8, cycle=50).collect()
-    assert sorted(r["doc_id"] for r in rows) == list(range(2000))
+    assert sorted(r["doc_id"] for r in rows) == list(range(2000)) and {(r["_block"], r["_number"]) for r in rows} == {(7, 8)}
     assert len({(r["slot"], r["place"]) for r in rows}) == 2000 and {r["slot"] for r in rows} == set(range(max(r["slot"] for r in rows) + 1))
     assert len({(r["source"], r["slot"]) for r in rows}) == len({r["slot"] for r in rows})
     assert mixing.mix_sources(docs.limit(0)).count() == 0
@@ -95,13 +95,16 @@ def test_pipeline_tells_rows_with_equal_or_no_ids_apart(spark, scratch_dir):
     text = {name: " ".join(f"{name}{i}" for i in range(40)) for name in ("apple", "birch", "cedar", "daisy", "elder", "quiz")}
     rows = [(1, "apple"), (1, "apple"), (None, "apple"), (2, "birch"), (3, "birch"), (3, "cedar"), (None, "daisy"), (None, "daisy"), (None, "quiz"), (4, "quiz"), (4, "elder")]
     tables = {
-        "documents": spark.createDataFrame([(i, text[t], "web") for i, t in rows], "doc_id long, text string, source string"),
+        "documents": spark.createDataFrame(
+            [(i, text[t], "web", 1, "x", 2, 3) for i, t in rows], "doc_id long, text string, source string, toxic int, part string, _bucket int, _order int"
+        ),
         "labels": spark.createDataFrame([], "doc_id long, toxic int"),
         "benchmark": spark.createDataFrame([(1, text["quiz"])], "item_id long, text string"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{scratch_dir}/{name}.parquet")
     final = corpus_pipeline.run(spark, scratch_dir)
-    assert final.columns == ["doc_id", "text", "source", "shard", "slot"]
+    assert final.columns == ["doc_id", "text", "source", "toxic", "part", "_bucket", "_order", "shard", "slot"]
+    assert {tuple(r)[3:7] for r in final.collect()} == {(1, "x", 2, 3)}
     want = [(1, "apple"), (2, "birch"), (3, "cedar"), (None, "daisy"), (4, "elder")]
     assert Counter((r.doc_id, r.text) for r in final.collect()) == Counter((i, text[t]) for i, t in want)
