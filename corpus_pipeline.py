@@ -48,8 +48,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The order is that of the written files and of the rows in them.
     """
-    mixed = mix_sources(docs)
-    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(*docs.columns)
+    order = mix_sources(docs.select(ROW_KEY, "source"), key=ROW_KEY).select(ROW_KEY, F.struct("slot", "place").alias("_mixed"))
+    # Only keys and sources are scheduled. The texts move twice at any size: to their place, then into order.
+    mixed = docs.join(order.hint("merge"), ROW_KEY)
+    return mixed.repartitionByRange("_mixed").sortWithinPartitions("_mixed").select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
