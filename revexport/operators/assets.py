@@ -2,28 +2,32 @@
 
 Two jobs over the manifest, each written once to a shared folder:
 
-1. **Probe**: which targets already exist. Those become ``skipped`` and are never touched.
-2. **Copy**: every other pending row streams its source into a temporary sibling of the target,
-   then links or moves it into place only if the target is still absent. A missing or unreadable
-   source gives ``failed`` and the job goes on; rejected rows are reported without any I/O.
-
-Because the probe is recorded before copying, a retried copy task that finds a target written by
-its failed earlier attempt still reports ``copied``. The manifest is spread by target hash, so one
-component or folder does not land in one task.
+1. **List**: executors list the folders that the manifest copies into. Targets found there become
+   ``skipped`` and are never touched; no target is looked up on its own.
+2. **Copy**: the other pending rows are grouped by source. Each source is read once, into a temporary
+   sibling of its first target, and copied from there to the rest, within the output store. A file is linked
+   or moved into place only if the target is still absent. A missing or unreadable source gives ``failed``
+   and the job goes on; rejected rows are reported without any I/O.
+
+Because the listing is recorded before copying, a retried copy task that finds a target written by
+its failed earlier attempt still reports ``copied``. A source with very many targets is split over
+several tasks, each of which reads it once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from revexport.operators.sinks import attempt_tag
+from revexport.operators.sinks import IO_THREADS, attempt_tag
 from revexport.session import materialize, ship_package
 from revexport.storage import arrow_address, resolve_root
 
@@ -44,28 +48,30 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
-_PROBE_SCHEMA = T.StructType(
-    [T.StructField("dst", T.StringType()), T.StructField("present", T.BooleanType())]
-)
-
 _CHUNK = 1 << 20
 
+# About how many targets of one source a task copies to; a source with more is read again by other tasks.
+TARGETS_PER_READ = 1000
+
 
 def _exists(fs, path: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def _probe(out_root: str):
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lister(out_root: str):
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = resolve_root(out_root)
-        for batch in batches:
-            dsts = batch.column("dst").to_pylist()
-            present = [_exists(fs, f"{base}/{d}") for d in dsts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(dsts, pa.string()), pa.array(present, pa.bool_())], names=["dst", "present"]
-            )
 
-    return probe
+        def names(folder: str) -> list[str]:
+            found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+            return [f"{folder}/{f.base_name}" for f in found]
+
+        with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
+            for batch in batches:
+                found = [path for some in pool.map(names, batch.column("folder").to_pylist()) for path in some]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["dst"])
+
+    return files
 
 
 class _SourceStores:
@@ -110,66 +116,66 @@ def _place(fs, tmp: str, target: str) -> bool:
 
 
 def _copier(out_root: str):
+    def read(fs, path: str, out_fs, tmp: str) -> None:
+        with fs.open_input_stream(path) as inp, out_fs.open_output_stream(tmp) as out:
+            while chunk := inp.read(_CHUNK):
+                out.write(chunk)
+
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out_fs, base = resolve_root(out_root)
         stores = _SourceStores()
         tag = attempt_tag()
-        for batch in batches:
-            cols = {n: batch.column(n).to_pylist() for n in ("component", "nid", "src", "dst", "status", "present")}
-            statuses, errors = [], []
-            for src, dst, status, present in zip(cols["src"], cols["dst"], cols["status"], cols["present"]):
-                if status != PENDING:
-                    statuses.append(REJECTED)
-                    errors.append(None)
-                    continue
-                if present:
-                    statuses.append(SKIPPED)
-                    errors.append(None)
-                    continue
-                target = f"{base}/{dst}"
-                tmp = f"{target}.{tag}.tmp"
+
+        def outcome(src: str, row: dict, step: Callable[[], None], tmp: str) -> dict:
+            try:
+                step()
+                return {**row, "src": src, "status": COPIED, "error": None}
+            except Exception as exc:
                 try:
-                    src_fs, src_path = stores.open(src)
+                    out_fs.delete_file(tmp)
+                except Exception:
+                    pass
+                return {**row, "src": src, "status": FAILED, "error": f"{type(exc).__name__}: {exc}"}
+
+        def copies(src: str, targets: list[dict]) -> Iterator[dict]:
+            """The file read for one target is placed last, since the other targets are copied from it."""
+            held = None
+            for row in targets:
+                target = f"{base}/{row['dst']}"
+                tmp = f"{target}.{tag}.tmp"
+
+                def write() -> None:
                     out_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    with src_fs.open_input_stream(src_path) as inp, out_fs.open_output_stream(tmp) as out:
-                        while True:
-                            chunk = inp.read(_CHUNK)
-                            if not chunk:
-                                break
-                            out.write(chunk)
-                    _place(out_fs, tmp, target)
-                    statuses.append(COPIED)
-                    errors.append(None)
-                except Exception as exc:
-                    try:
-                        out_fs.delete_file(tmp)
-                    except Exception:
-                        pass
-                    statuses.append(FAILED)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(cols["component"], pa.string()),
-                    pa.array(cols["nid"], pa.int64()),
-                    pa.array(cols["src"], pa.string()),
-                    pa.array(cols["dst"], pa.string()),
-                    pa.array(statuses, pa.string()),
-                    pa.array(errors, pa.string()),
-                ],
-                names=[f.name for f in STATUS_SCHEMA.fields],
-            )
+                    if held:
+                        out_fs.copy_file(held[1], tmp)
+                        _place(out_fs, tmp, target)
+                    else:
+                        read(*stores.open(src), out_fs, tmp)
+
+                done = outcome(src, row, write, tmp)
+                if held or done["status"] == FAILED:
+                    yield done
+                else:
+                    held = (row, tmp, target)
+            if held:
+                yield outcome(src, held[0], lambda: _place(out_fs, *held[1:]), held[1])
+
+        for batch in batches:
+            rows = [row for src, targets in zip(batch.column("src").to_pylist(), batch.column("targets").to_pylist()) for row in copies(src, targets)]
+            yield pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(STATUS_SCHEMA))
 
     return copy
 
 
-def probe_targets(manifest: DataFrame, out_root: str) -> DataFrame:
-    """``dst, present`` for every pending manifest row, recorded once."""
+def present_targets(manifest: DataFrame, out_root: str) -> DataFrame:
+    """The files (``dst``) that stand in the folders of pending manifest rows, recorded once."""
     ship_package(manifest.sparkSession)
-    pending = manifest.where(F.col("status") == PENDING).select("dst")
-    return materialize(pending.mapInArrow(_probe(out_root), _PROBE_SCHEMA), manifest.sparkSession, "asset-probe")
+    folder = F.regexp_extract("dst", "^(.*)/[^/]*$", 1).alias("folder")
+    folders = manifest.where(F.col("status") == PENDING).select(folder).distinct()
+    return materialize(folders.mapInArrow(_lister(out_root), "dst string"), manifest.sparkSession, "asset-listing")
 
 
-def sync_assets(manifest: DataFrame, out_root: str, partitions: int | None = None) -> DataFrame:
+def sync_assets(manifest: DataFrame, out_root: str) -> DataFrame:
     """Copy every pending manifest asset to ``<out_root>/<dst>``; one status row per manifest row.
 
     Status: ``rejected`` (never read or written), ``skipped`` (target existed before the job),
@@ -177,12 +183,17 @@ def sync_assets(manifest: DataFrame, out_root: str, partitions: int | None = Non
     """
     spark = manifest.sparkSession
     ship_package(spark)
-    rows = manifest.select("component", "nid", "src", "dst", "status")
-    present = probe_targets(rows, out_root)
-    work = rows.join(present, "dst", "left").select("component", "nid", "src", "dst", "status", "present")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = work.repartition(n, "dst")
-    return materialize(spread.mapInArrow(_copier(out_root), STATUS_SCHEMA), spark, "asset-status")
+    present = present_targets(manifest, out_root).withColumn("present", F.lit(True))
+    rows = manifest.select("component", "nid", "src", "dst", "status").join(present, "dst", "left")
+    open_rows = (F.col("status") == PENDING) & F.col("present").isNull()
+    status = F.when(F.col("status") == PENDING, F.lit(SKIPPED)).otherwise(F.lit(REJECTED))
+    settled = rows.where(~open_rows).select("component", "nid", "src", "dst", status.alias("status"), F.lit(None).cast("string").alias("error"))
+    waiting = rows.where(open_rows)
+    reads = waiting.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / TARGETS_PER_READ).alias("reads"))
+    part = F.pmod(F.xxhash64("dst"), F.col("reads")).alias("part")
+    groups = waiting.join(reads, "src").groupBy("src", part).agg(F.collect_list(F.struct("component", "nid", "dst")).alias("targets"))
+    copied = groups.select("src", "targets").mapInArrow(_copier(out_root), STATUS_SCHEMA)
+    return materialize(settled.unionByName(copied), spark, "asset-status")
 
 
 def sync_with_retry(manifest: DataFrame, out_root: str, attempts: int = 3, before_retry=None) -> DataFrame:

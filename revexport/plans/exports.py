@@ -1,8 +1,9 @@
 """Export jobs: write the selected records as documents, copy their assets, and return the records.
 
 Each job computes its records once, writes them as one JSON document each under ``out_root`` and
-returns them. With an ``asset_root`` it also copies the images beside their documents. Without an
-``out_root`` the documents go to a fresh folder of the shared directory.
+returns them. With an ``asset_root`` it also copies the images beside their documents. Every document and
+asset leaves a status row in the table ``<out_root>/_status`` (:func:`export_status`), and none that
+fails stops the job. Without an ``out_root`` the output goes to a fresh folder of the shared directory.
 """
 
 from __future__ import annotations
@@ -21,29 +22,43 @@ from revexport.plans.authors import AUTHOR_COLUMNS, author_records
 from revexport.plans.components import ALL, ARTICLE, CURRENT, ComponentSpec, component_records
 from revexport.plans.custom import BLOGPOST, HEADLINE, spec_records_with_paths
 from revexport.plans.documents import addressed, all_documents
-from revexport.plans.incremental import DEFAULT_SINCE, ArticleTable, changed_article_records, next_watermark
+from revexport.plans.incremental import DEFAULT_SINCE, ArticleTable, run_incremental
+from revexport.plans.outputs import asset_status_rows, document_status_rows
 from revexport.session import fresh_dir, materialize
 from revexport.sources.tables import SourceTables
 
 FIRST_NID, LAST_NID = 1, 5_000_000
 
 
-def write_records(records: DataFrame, component: str, out_root: str | None = None) -> DataFrame:
-    """Write each record as a JSON document of its columns at its address; returns the records."""
+def record_status(root: str, documents: DataFrame, assets: DataFrame | None = None) -> None:
+    """Add the outcome of one run to the status table of an output tree."""
+    rows = document_status_rows(documents)
+    if assets is not None:
+        rows = rows.unionByName(asset_status_rows(assets))
+    rows.withColumn("run", F.current_timestamp()).write.mode("append").parquet(f"{root}/_status")
+
+
+def export_status(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of each document and asset of every run that wrote to ``root``: ``kind, component, nid, path, status, error, run``."""
+    return spark.read.parquet(f"{root}/_status")
+
+
+def write_records(records: DataFrame, component: str, out_root: str | None = None, manifest: DataFrame | None = None) -> DataFrame:
+    """Write each record as a JSON document of its columns at its address and copy the assets of ``manifest``; returns the records."""
     spark = records.sparkSession
+    root = out_root or fresh_dir(spark, "export")
     kept = materialize(records, spark, f"{component}-records")
     columns = [c for c in kept.columns if c != "path"]
-    write_document_tree(addressed(kept, component, columns), out_root or fresh_dir(spark, "export"))
+    written = write_document_tree(addressed(kept, component, columns), root)
+    record_status(root, written, None if manifest is None else sync_assets(manifest, root))
     return kept
 
 
 def _export(spark: SparkSession, sf_dir: str, component: str, out_root: str | None, asset_root: str | None, **selection) -> DataFrame:
-    tables, root = SourceTables.parquet(spark, sf_dir), out_root or fresh_dir(spark, "export")
+    tables = SourceTables.parquet(spark, sf_dir)
     build = article_records if component == "article" else author_records
-    written = write_records(build(tables, **selection), component, root)
-    if asset_root:
-        sync_assets(asset_manifest_rows(tables, asset_root, **selection).where(F.col("component") == component), root)
-    return written
+    manifest = asset_manifest_rows(tables, asset_root, **selection).where(F.col("component") == component) if asset_root else None
+    return write_records(build(tables, **selection), component, out_root, manifest)
 
 
 def article_export(spark: SparkSession, sf_dir: str, out_root: str | None = None, asset_root: str | None = None) -> DataFrame:
@@ -91,9 +106,8 @@ def all_export(spark: SparkSession, sf_dir: str, out_root: str | None = None, as
     """
     tables, root = SourceTables.parquet(spark, sf_dir), out_root or fresh_dir(spark, "export")
     docs = materialize(all_documents(tables, **selection), spark, "all-documents")
-    write_document_tree(docs, root)
-    if asset_root:
-        sync_assets(asset_manifest_rows(tables, asset_root, **selection), root)
+    written = write_document_tree(docs, root)
+    record_status(root, written, sync_assets(asset_manifest_rows(tables, asset_root, **selection), root) if asset_root else None)
     return docs
 
 
@@ -133,14 +147,12 @@ def author_revision_documents(spark: SparkSession, sf_dir: str, out_root: str |
 
 
 def incremental_article_export(
-    spark: SparkSession, sf_dir: str, since: str = DEFAULT_SINCE, table_root: str | None = None, out_root: str | None = None
+    spark: SparkSession, sf_dir: str, since: str | None = None, table_root: str | None = None, out_root: str | None = None
 ) -> DataFrame:
-    """Re-export the articles whose node changed at or after ``since``.
+    """Re-export the articles whose node changed since the last run over ``table_root``, or at or after ``since``.
 
-    Rewrites their documents, replaces their rows in the article table under ``table_root`` and stores
-    the watermark for the next run beside it. Returns the records.
+    Rewrites the documents that differ, replaces the articles' rows in the table and stores the watermark for
+    the next run beside it. A first run starts at :data:`DEFAULT_SINCE`. Returns the records.
     """
-    tables = SourceTables.parquet(spark, sf_dir)
-    changed = write_records(changed_article_records(tables, since), "article", out_root)
-    ArticleTable(spark, table_root or fresh_dir(spark, "article-table"), buckets=16).upsert(changed, next_watermark(tables.table("node"), since))
-    return changed
+    table = ArticleTable(spark, table_root or fresh_dir(spark, "article-table"), buckets=16)
+    return run_incremental(SourceTables.parquet(spark, sf_dir), table, since or table.watermark() or DEFAULT_SINCE, out_root or fresh_dir(spark, "export"))

@@ -17,10 +17,15 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revexport.operators.sinks import write_file_atomically
-from revexport.storage import pinned_layout, resolve_root
+from revexport.operators.sinks import WRITTEN, write_document_tree, write_file_atomically
 from revexport.plans.articles import ARTICLE_RECORDS_SQL, article_records
+from revexport.plans.components import ARTICLE, ARTICLE_COLUMNS
+from revexport.plans.documents import addressed
+from revexport.session import materialize
 from revexport.sources.tables import SourceTables
+from revexport.storage import pinned_layout, resolve_root
+
+UNCHANGED = "unchanged"
 
 DEFAULT_SINCE = "2015-01-01 00:00:00"
 
@@ -42,16 +47,18 @@ def merge_by_key(current: DataFrame, updates: DataFrame, key: str = "nid") -> Da
     return current.join(keys, key, "left_anti").unionByName(updates)
 
 
-class ArticleTable:
-    """An article table kept current by incremental runs.
+class KeyedTable:
+    """A table whose rows are replaced by their ``key``.
 
-    Rows live under ``<root>/data`` partitioned by ``bucket``, a hash of ``nid`` into
-    ``buckets`` parts (fixed when the table is first used and stored in its layout file). An upsert reads only the buckets its rows fall in, merges them by
-    ``nid`` into a staging copy, and replaces just those partitions with Spark's dynamic partition
-    overwrite, so a run's cost follows the change, not the table. The watermark for the next run
-    is stored in ``<root>/_watermark.json`` after the data is in place.
+    Rows live under ``<root>/data`` partitioned by ``bucket``, a hash of the key into
+    ``buckets`` parts (fixed when the table is first used and stored in its layout file). An upsert reads only
+    the buckets its rows fall in, merges them by key into a staging copy, and replaces just those partitions
+    with Spark's dynamic partition overwrite, so a run's cost follows the change, not the table. The watermark
+    for the next run is stored in ``<root>/_watermark.json`` after the data is in place.
     """
 
+    key = "nid"
+
     def __init__(self, spark: SparkSession, root: str, buckets: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -59,7 +66,7 @@ class ArticleTable:
         self.buckets = int(pinned_layout(self.root, {"buckets": buckets})["buckets"])
 
     def _bucket(self):
-        return F.pmod(F.xxhash64(F.col("nid")), F.lit(self.buckets)).alias("bucket")
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).alias("bucket")
 
     def watermark(self) -> str | None:
         fs, base = resolve_root(self.root)
@@ -86,7 +93,7 @@ class ArticleTable:
             self._set_watermark(watermark)
 
     def upsert(self, updates: DataFrame, watermark: str | None = None) -> None:
-        """Replace rows whose ``nid`` occurs in ``updates`` and add new ones; applying the same
+        """Replace rows whose key occurs in ``updates`` and add new ones; applying the same
         updates again leaves the table unchanged."""
         current = self.read()
         if current is None:
@@ -96,7 +103,7 @@ class ArticleTable:
         touched = [r[0] for r in staged_updates.select("bucket").distinct().collect()]
         if touched:
             old = self.spark.read.parquet(self.data).where(F.col("bucket").isin(touched))
-            merged = merge_by_key(old, staged_updates)
+            merged = merge_by_key(old, staged_updates, self.key)
             staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
             merged.write.partitionBy("bucket").parquet(staging)
             (
@@ -112,6 +119,37 @@ class ArticleTable:
             self._set_watermark(watermark)
 
 
+class ArticleTable(KeyedTable):
+    """An article table kept current by incremental runs and streams, by ``nid``."""
+
+
+class DocumentIndex(KeyedTable):
+    """The content hash of every document that was written to a tree, by ``path``."""
+
+    key = "path"
+
+
+def write_changed_documents(docs: DataFrame, out_root: str, index: DocumentIndex) -> DataFrame:
+    """Write the documents whose content differs from what ``index`` says their files hold.
+
+    Returns ``path, status, error`` for all of them; ``unchanged`` ones are neither read nor written.
+    The index then holds what was written, and failed documents are tried again next time. It must describe
+    the tree: where files were lost or changed by others, start with a new index.
+    """
+    hashed = docs.select("path", "json", F.sha2("json", 256).alias("hash"))
+    held = index.read()
+    known = hashed.limit(0).select("path", "hash") if held is None else held
+    same = known.select(F.col("path").alias("_path"), F.col("hash").alias("_hash"))
+    compared = hashed.join(same, F.col("path") == F.col("_path"), "left")
+    unchanged = F.coalesce(F.col("hash") == F.col("_hash"), F.lit(False))
+    compared = materialize(compared.select("path", F.when(~unchanged, F.col("json")).alias("json"), "hash", unchanged.alias("unchanged")), docs.sparkSession, "changes")
+    status = write_document_tree(compared.where("not unchanged"), out_root)
+    written = status.where(F.col("status") == WRITTEN).select("path")
+    index.upsert(compared.where("not unchanged").join(written, "path", "left_semi").select("path", "hash"))
+    kept = compared.where("unchanged").select("path", F.lit(UNCHANGED).alias("status"), F.lit(None).cast("string").alias("error"))
+    return status.unionByName(kept)
+
+
 def next_watermark(node: DataFrame, since: str | datetime) -> str:
     """The largest ``changed`` at or after ``since`` (or ``since`` itself when nothing changed).
 
@@ -121,20 +159,25 @@ def next_watermark(node: DataFrame, since: str | datetime) -> str:
     return node.where(F.col("changed") >= F.lit(since).cast("timestamp")).agg(latest).first()[0] or str(since)
 
 
-def run_incremental(tables: SourceTables, table: ArticleTable, since: str | None = None) -> DataFrame:
-    """Upsert changed articles into ``table`` and store the next watermark; returns the updates.
+def run_incremental(tables: SourceTables, table: ArticleTable, since: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Re-export the articles changed since the last run; returns their records.
 
-    Without ``since``, the watermark stored by the previous run is used; on the first run the
-    whole export is written.
+    Brings ``table`` up to date and stores the next watermark. With an ``out_root`` it first writes the
+    documents that changed there; their index lies beside the table. Without ``since``, the watermark
+    stored by the previous run is used; on the first run the whole export is written.
     """
     since = since or table.watermark()
+    records = article_records(tables) if since is None else changed_article_records(tables, since)
+    records = materialize(records, tables.spark, "article-records")
+    if out_root:
+        index = DocumentIndex(tables.spark, f"{table.root}/documents", table.buckets)
+        write_changed_documents(addressed(records, ARTICLE.name, ARTICLE_COLUMNS), out_root, index)
+    watermark = next_watermark(tables.table("node"), since or "1970-01-01 00:00:00")
     if since is None:
-        recs = article_records(tables)
-        table.write_full(recs, next_watermark(tables.table("node"), "1970-01-01 00:00:00"))
-        return recs
-    updates = changed_article_records(tables, since)
-    table.upsert(updates, next_watermark(tables.table("node"), since))
-    return updates
+        table.write_full(records, watermark)
+    else:
+        table.upsert(records, watermark)
+    return records
 
 
 INCREMENTAL_ARTICLES_SQL = f"""

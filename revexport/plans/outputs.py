@@ -36,7 +36,8 @@ ARTICLE_RECORD_SCHEMA = T.StructType(
 STATUS_COLUMNS = ("kind", "component", "nid", "path", "status", "error")
 
 
-def _doc_status(status: DataFrame) -> DataFrame:
+def document_status_rows(status: DataFrame) -> DataFrame:
+    """Status rows of written documents in the columns that documents and assets share."""
     parts = F.split(F.col("path"), "/")
     return status.select(
         F.lit("document").alias("kind"),
@@ -48,6 +49,11 @@ def _doc_status(status: DataFrame) -> DataFrame:
     )
 
 
+def asset_status_rows(status: DataFrame) -> DataFrame:
+    """Status rows of copied assets in the same columns."""
+    return status.select(F.lit("asset").alias("kind"), "component", "nid", F.col("dst").alias("path"), "status", "error")
+
+
 def run_export(
     tables: SourceTables,
     out_root: str,
@@ -61,12 +67,9 @@ def run_export(
     or asset target), ``status`` and ``error``. A failed document or copy never stops the run.
     """
     docs = all_documents(tables, **selection).where(F.col("component").isin(*components))
-    doc_status = _doc_status(write_document_tree(docs, out_root))
+    doc_status = document_status_rows(write_document_tree(docs, out_root))
     manifest = asset_manifest_rows(tables, asset_root, **selection).where(F.col("component").isin(*components))
-    assets = sync_assets(manifest, out_root).select(
-        F.lit("asset").alias("kind"), "component", "nid", F.col("dst").alias("path"), "status", "error"
-    )
-    return doc_status.unionByName(assets)
+    return doc_status.unionByName(asset_status_rows(sync_assets(manifest, out_root)))
 
 
 def rejects(statuses: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ them all and, per micro-batch (``foreachBatch``):
    follows the batch, not the whole history;
 4. upserts the rebuilt records into the **article table** by ``nid``
    (:class:`revexport.plans.incremental.ArticleTable`), which rewrites only the hash buckets the
-   batch touches, so a replayed batch leaves the table as it was.
+   batch touches, so a replayed batch leaves the table as it was;
+5. rewrites the **documents** of records that changed, one JSON file each.
 
 After all rows have been read the article table equals the batch export over the same rows. The
 streaming checkpoint makes a restart resume without losing or repeating input. Every
@@ -34,8 +35,10 @@ from pyspark.sql import functions as F
 
 from revexport.operators.sinks import write_file_atomically
 from revexport.plans.articles import article_records
-from revexport.plans.incremental import ArticleTable
-from revexport.session import fresh_dir
+from revexport.plans.components import ARTICLE, ARTICLE_COLUMNS
+from revexport.plans.documents import addressed
+from revexport.plans.incremental import ArticleTable, DocumentIndex, write_changed_documents
+from revexport.session import fresh_dir, materialize
 from revexport.sources.schemas import PARTITION_KEYS, SCHEMAS
 from revexport.sources.tables import SourceTables
 from revexport.storage import pinned_layout, resolve_root
@@ -107,13 +110,17 @@ class ArticleStreamExport:
         compact_every: int = 50,
         log_buckets: int = 64,
         table_buckets: int = 256,
+        out_root: str | None = None,
     ):
+        """Documents go to ``out_root``, by default a folder of ``state_root``."""
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.log_path = f"{self.root}/log"
         layout = pinned_layout(self.root, {"log_buckets": log_buckets})
         self.log_buckets = int(layout["log_buckets"])
         self.records = ArticleTable(spark, f"{self.root}/records", buckets=table_buckets)
+        self.documents = DocumentIndex(spark, f"{self.root}/document-index", buckets=table_buckets)
+        self.out_root = out_root or f"{self.root}/documents"
         self.checkpoint = f"{self.root}/checkpoint"
         self.compact_every = compact_every
 
@@ -191,7 +198,9 @@ class ArticleStreamExport:
         frames = {t: frame(t, file_buckets if t == "files" else buckets) for t in ARTICLE_SOURCES}
 
         tables = SourceTables.from_frames(spark, frames).nid_in(touched)
-        self.records.upsert(article_records(tables))
+        records = materialize(article_records(tables), spark, "stream-records")
+        self.records.upsert(records)
+        write_changed_documents(addressed(records, ARTICLE.name, ARTICLE_COLUMNS), self.out_root, self.documents)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact_log(batch_id)
 

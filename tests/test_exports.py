@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from revexport.plans import articles, authors, custom, exports
+from revexport.plans import articles, assets, authors, custom, exports
+from revexport.sources.tables import SourceTables
 from tests.compare import rows_of_spark
 
 
@@ -52,3 +53,19 @@ def test_incremental_run_stores_rows_and_watermark(spark, small_dir, scratch_dir
     table = exports.ArticleTable(spark, os.path.join(scratch_dir, "table"))
     assert rows_of_spark(table.read()) == rows_of_spark(changed) and table.watermark() > exports.DEFAULT_SINCE
     assert documents_under(os.path.join(scratch_dir, "out")) == addresses(changed, "article")
+
+
+def test_one_run_leaves_documents_images_and_statuses(spark, scratch_dir, small_dir):
+    """All images of the made-up store exist but one."""
+    store, out = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "out")
+    wanted = assets.asset_manifest_rows(SourceTables.parquet(spark, small_dir), store).where("status = 'pending' and component = 'article'").collect()
+    gone = min(r.src for r in wanted)
+    for src in {r.src for r in wanted} - {gone}:
+        os.makedirs(os.path.dirname(src), exist_ok=True)
+        with open(src, "wb") as f:
+            f.write(src.encode())
+    written = exports.article_export(spark, small_dir, out_root=out, asset_root=store)
+    status = {(r.kind, r.path): r.status for r in exports.export_status(spark, out).collect() if r.status != "rejected"}
+    documents = {("document", p): "written" for p in addresses(written, "article")}
+    assert status == documents | {("asset", r.dst): "failed" if r.src == gone else "copied" for r in wanted}
+    assert all(os.path.exists(os.path.join(out, path)) == (s != "failed") for (_, path), s in status.items())

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from dataclasses import replace
+from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from revexport.operators import assets
 from revexport.operators.assets import sync_assets, sync_with_retry
 from revexport.operators.sinks import read_document_tree, write_document_tree
 from revexport.plans.articles import article_records
@@ -15,7 +19,7 @@ from revexport.plans.assets import asset_manifest_rows, pending_only
 from revexport.plans.components import ARTICLE_COLUMNS
 from revexport.plans.custom import HEADLINE, run_component_export
 from revexport.plans.documents import addressed, all_documents
-from revexport.plans.incremental import ArticleTable, changed_article_records, merge_by_key, run_incremental
+from revexport.plans.incremental import ArticleTable, DocumentIndex, changed_article_records, merge_by_key, run_incremental, write_changed_documents
 from revexport.plans.outputs import ARTICLE_RECORD_SCHEMA, rejects, run_export
 from revexport.sources.tables import SourceTables
 from tests.compare import rows_of_spark
@@ -143,6 +147,48 @@ def test_resumed_export_equals_one_run(spark, scratch_dir):
     assert not rejects(statuses).collect()
 
 
+def test_rejects_hold_failed_and_rejected_rows(spark, scratch_dir):
+    """An image whose path escapes, a photo that is missing and a folder that is blocked by a file."""
+    files = [(7, "up.jpg", "files/../x", "image/jpeg", 2, 1, FILES[0][6]), FILES[1]]
+    os.makedirs(os.path.join(scratch_dir, "out/article"))
+    with open(os.path.join(scratch_dir, "out/article/3"), "w") as f:
+        f.write("a file where a folder is needed")
+    statuses = run_export(edge_tables(spark, files=files), os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "store"))
+    found = {r.path: (r.kind, r.status, r.reason) for r in rejects(statuses).collect()}
+    assert found["article/1/master_image.x"] == ("asset", "rejected", "path escapes its folder")
+    assert found["author/101/face.png"][:2] == ("asset", "failed") and found["article/3/31.orig.json"][:2] == ("document", "failed")
+    assert len(found) == 4
+
+
+def test_each_source_is_read_once_for_all_its_targets(scratch_dir, monkeypatch):
+    reads = Counter()
+    opened = assets._SourceStores.open
+    monkeypatch.setattr(assets._SourceStores, "open", lambda self, src: reads.update([src]) or opened(self, src))
+    _store(scratch_dir, {"a": b"first", "b": b"second"})
+    groups = [{"src": os.path.join(scratch_dir, n), "targets": [{"component": "article", "nid": i, "dst": f"article/{i}/{n}"} for i in range(20)]} for n in "ab"]
+    out = os.path.join(scratch_dir, "out")
+    done = [r for b in assets._copier(out)(iter([pa.RecordBatch.from_pylist(groups)])) for r in b.to_pylist()]
+    assert len(done) == 40 and {r["status"] for r in done} == {"copied"}
+    assert set(reads.values()) == {1} and set(_tree(out).values()) == {b"first", b"second"} and len(_tree(out)) == 40
+
+
+def test_second_incremental_run_starts_from_the_watermark_and_writes_what_changed(spark, scratch_dir):
+    tables, out = edge_tables(spark), os.path.join(scratch_dir, "out")
+    table = ArticleTable(spark, os.path.join(scratch_dir, "articles"), buckets=4)
+    run_incremental(tables, table, out_root=out)
+    index = DocumentIndex(spark, os.path.join(scratch_dir, "articles/documents"))
+    docs = addressed(article_records(tables), "article", ARTICLE_COLUMNS)
+    before = {p: os.stat(os.path.join(out, p)).st_mtime_ns for p in _tree(out)}
+    assert {r.status for r in write_changed_documents(docs, out, index).collect()} == {"unchanged"}
+
+    later = max(r[6] for r in NODE) + timedelta(days=1)
+    nodes = [(*r[:3], "New title", r[4], r[5], later) if r[0] == 3 else r for r in NODE]
+    changed = run_incremental(edge_tables(spark, node=nodes), table, out_root=out)
+    assert 3 in {r.nid for r in changed.collect()} and table.read().where("nid = 3").first().title == "New title"
+    after = {p: os.stat(os.path.join(out, p)).st_mtime_ns for p in _tree(out)}
+    assert {p for p in after if after[p] != before.get(p)} == {"article/3/31.orig.json"}
+
+
 def test_incremental_upsert_law(spark, sf_dir, scratch_dir):
     tables = SourceTables.parquet(spark, sf_dir)
     since = "2015-01-01 00:00:00"

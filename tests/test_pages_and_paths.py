@@ -53,7 +53,7 @@ def test_asset_names_in_uri_stores_are_taken_as_they_are(spark, scratch_dir):
     rows = [("article", i, f"file://{store}/{n}", f"article/{i}/{n}", "pending") for i, n in enumerate(names)]
     manifest = spark.createDataFrame(rows, "component string, nid long, src string, dst string, status string").coalesce(1)
     out = os.path.join(scratch_dir, "out")
-    assert {r.status for r in sync_assets(manifest, out, partitions=1).collect()} == {"copied"}
+    assert {r.status for r in sync_assets(manifest, out).collect()} == {"copied"}
     for i, n in enumerate(names):
         with open(os.path.join(out, "article", str(i), n)) as f:
             assert f.read() == n

@@ -8,9 +8,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from revexport.operators.sinks import write_document_tree
+from revexport.operators.sinks import read_document_tree, write_document_tree
 from revexport.plans.articles import article_records
 from revexport.plans.assets import asset_manifest_rows
+from revexport.plans.outputs import ARTICLE_RECORD_SCHEMA
 from revexport.sources.jdbc import jdbc_tables
 from revexport.sources.schemas import SCHEMAS
 from revexport.sources.snapshot import snapshot_tables
@@ -155,6 +156,9 @@ def test_streaming_export_follows_updated_node_and_file_rows(spark, small_dir, s
     expected = article_records(SourceTables.from_frames(spark, frames))
     assert expected.where("title = 'new title'").count() > 0
     assert rows_of_spark(export.current()) == rows_of_spark(expected)
+    # Documents of revisions that are no longer current stay, as after any export.
+    tree = read_document_tree(spark, f"{export.out_root}/article", ARTICLE_RECORD_SCHEMA).join(expected.select("nid", "vid"), ["nid", "vid"], "left_semi")
+    assert rows_of_spark(tree.select(expected.columns)) == rows_of_spark(expected)
 
 
 def test_one_file_without_a_column_fails_the_table(spark, small_dir, scratch_dir):
