@@ -13,6 +13,9 @@ from revexport.session import materialize
 TRAIN_ROWS = 20_000
 DICTIONARY_ROWS = 500
 SECRET = r"[A-Za-z0-9_+/\-]{16,}={0,2}"
+# A run of letters alone counts from this length on.
+LONG_RUN = 24
+NAMED = r"(?i)(?:key|secret|token|passw|pwd|auth|credential|login)[a-z_]*[\"']?\s?[:=]+[\"']?"
 CREDENTIAL_WORDS = r"(?i)key|secret|token|passw|pwd|auth|credential|bearer|login"
 IDENTIFIER_WORDS = r"(?i)sha|md5|hash|commit|digest|checksum|uuid|guid|version|build|etag|revision"
 SAMPLE_PATHS = r"(?i)test|example|sample|fixture|mock|docs?/|\.lock|\.sum"
@@ -20,20 +23,28 @@ FEATURES = ["length", "transitions", "digits", "symbols", "hexadecimal", "covere
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """Strings that could be secrets: 16 or more characters of a key alphabet with a letter and a digit.
+    """Strings that could be secrets.
 
+    These are runs of a key alphabet with a letter: 16 or more characters with a digit, or :data:`LONG_RUN` without.
+    Any other value counts too, whatever its length, if it follows a credential word and ``:`` or ``=``.
     Returns ``doc_id``, ``at`` (word position), ``candidate``, ``before`` (the two words before it and what
     surrounds the string in its own word), ``after`` (the next word) and ``path``.
     """
     words = docs.select(F.col(key).alias("doc_id"), F.col(path).alias("path"), F.split(F.col(text), r"\s+").alias("words"))
-    likely = lambda w: (F.char_length(w) >= 16) & F.rlike(w, F.lit("[0-9]")) & F.rlike(w, F.lit(SECRET))
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: likely(F.get("words", i)))
-    found = words.where("words is not null").select("doc_id", "path", "words", F.explode(places).alias("at"))
+    run = lambda c: F.rlike(c, F.lit("[A-Za-z]")) & (F.rlike(c, F.lit("[0-9]")) | (F.char_length(c) >= LONG_RUN))
+    word = lambda i: F.get("words", i)
+    announced = lambda i: F.rlike(word(i - 1), F.lit("[:=][\"']?$")) & F.rlike(F.concat_ws(" ", word(i - 2), word(i - 1)), F.lit(NAMED + "$"))
+    likely = lambda w: (F.char_length(w) >= 16) & F.rlike(w, F.lit(SECRET)) & run(w)
+    possible = lambda i: likely(word(i)) | (F.rlike(word(i), F.lit("[:=]")) & F.rlike(word(i), F.lit(NAMED + "."))) | announced(i)
+    found = words.where("words is not null").select("doc_id", "path", "words", F.explode(F.filter(F.sequence(F.lit(0), F.size("words") - 1), possible)).alias("at"))
     near = lambda shift: F.coalesce(F.get("words", F.greatest(F.col("at") + shift, F.lit(-1))), F.lit(""))
+    found = found.select("doc_id", "path", "at", F.concat_ws(" ", near(-2), near(-1)).alias("prior"), near(0).alias("word"), near(1).alias("after"))
+    runs = F.filter(F.regexp_extract_all("word", F.lit(SECRET), F.lit(0)), run)
+    # The value without quotes and the punctuation after it.
+    value = F.regexp_extract(F.regexp_replace("word", "^.*?" + NAMED, ""), "^[\"']?(.*?)[\"',;.]*$", 1)
     return (
-        found.select("doc_id", "path", "at", F.concat_ws(" ", near(-2), near(-1)).alias("prior"), near(0).alias("word"), near(1).alias("after"))
-        .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(SECRET), F.lit(0))))
-        .where(F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]"))
+        found.withColumn("candidate", F.explode(F.when(F.size(runs) > 0, runs).otherwise(F.array(value))))
+        .where("candidate <> ''")
         .select("doc_id", "at", "candidate", F.concat_ws(" ", "prior", F.replace("word", "candidate", F.lit(" "))).alias("before"), "after", "path")
     )
 

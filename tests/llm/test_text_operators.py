@@ -167,3 +167,12 @@ def test_secret_scan_learns_from_neighbours(spark):
     findings = spark.createDataFrame([(d, "token =" if i % 2 else "commit", "the", "src", i % 2) for i, d in enumerate(digest[:58])], "candidate string, before string, after string, path string, secret int")
     docs = spark.createDataFrame([(1, f'token = "{digest[58]}" the', "src"), (2, f"commit {digest[59]} the", "src"), (3, None, None), (4, "", "src")], "doc_id long, text string, source string")
     assert {(r.doc_id, r.secret) for r in secret_scan.scan_secrets(docs, findings).collect()} == {(1, True), (2, False)}
+
+
+def test_secret_candidates_of_any_length(spark):
+    """Made-up credentials: short values count after a credential word, long ones anywhere."""
+    letters = "QwErTzUiOpAsDfGhJkLyXcVbNmQwErTz"
+    texts = ["password=Hunter2024!", "the pwd: s3cr3t-pass, and more", f"see {letters} here", "api_key = 'abc'", "a key to the door", "x=1 y: 2", "token:", "", None]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.candidate) for r in secret_scan.candidates(docs).collect()}
+    assert found == {(0, "Hunter2024!"), (1, "s3cr3t-pass"), (2, letters), (3, "abc")}
