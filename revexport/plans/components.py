@@ -8,7 +8,8 @@ content types the same way and get the same selection, document and asset rules.
 Plan shape, chosen so the plan holds at large scale:
 
 1. Revision keys (``nid, vid, cur, title``) are resolved on the narrow revision table.
-2. An id range is applied to every scan that carries ``nid``; a page is cut from the keys.
+2. An id range is applied to every scan that carries ``nid``; a page is cut from the keys, and its own id
+   range is applied to the scans that follow.
 3. The master image id is attached and looked up in ``files`` while rows are still narrow.
 4. Wide field values and bylines are attached last, each reduced to one row per
    ``(nid, vid)`` first, all joined on ``(nid, cur)`` so the growing record side keeps one hash
@@ -31,6 +32,7 @@ from revexport.operators.fields import attach_field, collect_values, dedup_field
 from revexport.operators.lookups import lookup_files
 from revexport.operators.revisions import ALL, CURRENT, revision_keys
 from revexport.operators.selection import paginate
+from revexport.session import materialize
 from revexport.sources.tables import SourceTables
 
 
@@ -161,7 +163,11 @@ def component_keys(
         revisions = revisions.join(t.table("node").where(F.col("type") == spec.node_type), "nid", "left_semi")
     keys = revision_keys(revisions, t.table("node"), spec.policy)
     if offset or number is not None:
-        keys = paginate(keys, key_order(), offset, number)
+        # Pages follow the node ids, so a page is an id range for every table read later.
+        keys = materialize(paginate(keys, key_order(), offset, number), tables.spark, "page")
+        first, last = keys.agg(F.min("nid"), F.max("nid")).first()
+        if first is not None:
+            t = t.nid_between(first, last)
     return t, keys
 
 

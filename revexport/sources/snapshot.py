@@ -8,14 +8,17 @@ their Parquet statistics. Row counts come from the written copies.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revexport.session import fresh_dir
+from revexport.operators.sinks import write_file_atomically
+from revexport.session import fresh_dir, materialize
 from revexport.sources.schemas import PARTITION_KEYS, SCHEMAS
 from revexport.sources.tables import SourceTables, validate_schema
+from revexport.storage import resolve_root
 
 
 def snapshot_tables(tables: SourceTables, out_root: str, names: tuple[str, ...] = tuple(SCHEMAS)) -> DataFrame:
@@ -33,6 +36,43 @@ def snapshot_tables(tables: SourceTables, out_root: str, names: tuple[str, ...]
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
+def changed_rows(tables: SourceTables, since: str) -> SourceTables:
+    """The rows of nodes changed at or after ``since``, and the files stored since then.
+
+    The ids' range goes to the scans, so a source with an index on it reads little else.
+    """
+    moment = F.lit(since).cast("timestamp")
+    ids = materialize(tables.table("node").where(F.col("changed") >= moment).select("nid").distinct(), tables.spark, "changed-nodes")
+    first, last = ids.agg(F.min("nid"), F.max("nid")).first()
+    changed = tables.nid_between(first, last).nid_in(ids)
+    return changed.derive(lambda name, df: df.where(F.col("timestamp") >= moment) if name == "files" else df)
+
+
+def refresh_snapshot(tables: SourceTables, earlier: str, out_root: str, since: str, names: tuple[str, ...] = tuple(SCHEMAS)) -> DataFrame:
+    """Bring the snapshot under ``earlier`` up to date in ``out_root``, reading from the source only what changed since.
+
+    Rows read anew replace all earlier rows of the same ``nid`` (``fid`` for files). Returns per table the rows
+    ``refreshed``, those ``kept`` and all ``rows`` of the new copy. The earlier snapshot is not touched, so it
+    stays usable if the run stops. The watermark for the next run is stored last, in ``<out_root>/_watermark.json``;
+    a folder without it is incomplete.
+    """
+    spark, counts = tables.spark, []
+    fresh = changed_rows(tables, since)
+    for name in names:
+        key, path = PARTITION_KEYS[name], f"{out_root.rstrip('/')}/{name}"
+        rows = materialize(fresh.table(name), spark, f"changed-{name}")
+        old = spark.read.schema(SCHEMAS[name]).parquet(f"{earlier.rstrip('/')}/{name}")
+        stale = fresh.table("node") if name not in ("node", "files") else rows
+        kept = old.join(stale.select(key).distinct(), key, "left_anti").select(old.columns)
+        kept.unionByName(rows).repartitionByRange(F.col(key)).sortWithinPartitions(key).write.parquet(path)
+        total, refreshed = spark.read.parquet(path).count(), rows.count()
+        counts.append((name, refreshed, total - refreshed, total))
+    latest = tables.table("node").agg(F.date_format(F.max("changed"), "yyyy-MM-dd HH:mm:ss.SSSSSSxxx")).first()[0]
+    fs, base = resolve_root(out_root)
+    write_file_atomically(fs, f"{base}/_watermark.json", json.dumps({"watermark": latest or since}).encode("utf-8"), "mark")
+    return spark.createDataFrame(counts, "table string, refreshed long, kept long, rows long")
+
+
 def scan_summary(tables: SourceTables, names: tuple[str, ...] = tuple(SCHEMAS)) -> DataFrame:
     """Per table: ``rows`` and the smallest and largest id (``nid``; ``fid`` for ``files``).
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +16,12 @@ from revexport.plans.assets import asset_manifest_rows
 from revexport.plans.outputs import ARTICLE_RECORD_SCHEMA
 from revexport.sources.jdbc import jdbc_tables
 from revexport.sources.schemas import SCHEMAS
-from revexport.sources.snapshot import snapshot_tables
+from revexport.sources.snapshot import refresh_snapshot, snapshot_tables
 from revexport.sources.tables import SchemaMismatch, SourceTables
 from revexport.storage import arrow_address
 from revexport.streaming.article_stream import ARTICLE_SOURCES, ArticleStreamExport
 from tests.compare import rows_of_spark
+from tests.edge_tables import DEK, FILES, NODE, edge_tables
 
 # Arrival order of the source tables: field rows before their revisions, nodes and files last.
 ARRIVALS = [
@@ -110,6 +113,15 @@ def test_range_reaches_every_scan_and_no_python_in_records(spark, small_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_page_reads_only_its_own_id_range(spark, small_dir):
+    tables = SourceTables.parquet(spark, small_dir)
+    ids = sorted(r.nid for r in article_records(tables).select("nid").collect())
+    page = article_records(tables, offset=10, number=20)
+    scans = [line for line in _plan(page).splitlines() if "FileScan parquet" in line and "/content_field_" in line]
+    assert len(scans) == 8 and all(f"GreaterThanOrEqual(nid,{ids[10]})" in s and f"LessThanOrEqual(nid,{ids[29]})" in s for s in scans)
+    assert sorted(r.nid for r in page.collect()) == ids[10:30]
+
+
 def test_manifest_never_reads_body_text(spark, small_dir):
     plan = _plan(asset_manifest_rows(SourceTables.parquet(spark, small_dir), "/srv/assets"))
     assert "content_field_article_text" not in plan
@@ -182,3 +194,18 @@ def test_addresses_are_spelled_as_pyarrow_takes_them(spark, small_dir, scratch_d
     for i, root in enumerate((f"file:{scratch_dir}", f"file://{scratch_dir}", scratch_dir)):
         assert write_document_tree(docs, f"{root}/100% {i}").first().status == "written"
         assert os.path.exists(f"{scratch_dir}/100% {i}/article/1/2.orig.json")
+
+
+def test_refreshed_snapshot_equals_the_source(spark, scratch_dir):
+    """Node 1 changed and lost a field row, node 2 is new, file 8 is new, and article 4 has no node."""
+    day = timedelta(days=1)
+    since = max(r[6] for r in NODE) + day
+    before = edge_tables(spark, node=[r for r in NODE if r[0] != 2], files=FILES[:1])
+    snapshot_tables(before, f"{scratch_dir}/old")
+    node = [(*r[:3], "changed", *r[4:6], since + day) if r[0] in (1, 2) else r for r in NODE]
+    now = edge_tables(spark, node=node, content_field_dek=[d for d in DEK if d[0] != 1], files=[FILES[0], (*FILES[1][:6], since)])
+    found = {r["table"]: tuple(r)[1:] for r in refresh_snapshot(now, f"{scratch_dir}/old", f"{scratch_dir}/new", str(since)).collect()}
+    assert found["node"] == (2, len(NODE) - 2, len(NODE)) and found["files"] == (1, 1, 2) and found["content_field_dek"][0] == 0
+    for name in SCHEMAS:
+        assert rows_of_spark(spark.read.parquet(f"{scratch_dir}/new/{name}")) == rows_of_spark(now.table(name)), name
+    assert json.load(open(f"{scratch_dir}/new/_watermark.json"))["watermark"].startswith(str((since + day).date()))
