@@ -104,9 +104,6 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     )
 
 
-def format_turns(conversations: DataFrame) -> DataFrame:
-    """Digests of all conversations of a turn table (``conv_id``, ``turn``, ``role``, ``text``)."""
-    events = conversations.select(
-        "conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"), F.col("turn").alias("message"), "role", "text"
-    )
+def format_events(events: DataFrame) -> DataFrame:
+    """Digests of all conversations that an event log (see :func:`final_messages`) holds."""
     return conversation_digests(render_conversations(final_messages(events)))
