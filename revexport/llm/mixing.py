@@ -8,7 +8,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +16,6 @@ from revexport.llm.common import group_label, numbered, read_table
 from revexport.session import materialize, ship_package
 
 CYCLE = 1000
-MAX_SOURCES = 10_000
 ROUNDING = 1e-6
 
 
@@ -69,41 +68,34 @@ def mix_sources(
 
     ``weights`` names each source's target; sources it lacks raise an error. Without it the target
     is the row count to the power ``damping``, which lifts small sources over their natural share.
-    NULL is a source of its own. One row per source reaches the driver; more than :data:`MAX_SOURCES`
-    raise an error. One task works out the order of the blocks, without their rows, and writes it ``cycle``
-    slots at a time, which has no effect on the order.
+    NULL is a source of its own, and there may be any number of sources. One task works out the order of the
+    blocks from one row per source and writes it ``cycle`` slots at a time, which has no effect on the
+    order. It takes about 1.5 seconds a million blocks, so larger corpora should have larger blocks.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.drop("block", "slot", "place")
-    sizes = docs.select(F.col(source).alias("source"), group_label(F.col(source)).alias("label")).groupBy("source", "label").agg(F.count(F.lit(1)))
-    found = sizes.limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    counts, labels = {r[0]: r[2] for r in found}, {r[0]: r[1] for r in found}
-    if weights is None:
-        weights = {s: n**damping for s, n in counts.items()}
-    if missing := [s for s in counts if s not in weights or weights[s] <= 0]:
-        raise ValueError(f"sources without a positive weight: {missing[:5]}")
-    ordered = sorted(counts, key=lambda s: (s is None, s))
-    blocks, targets = [-(-counts[s] // block_rows) for s in ordered], [weights[s] for s in ordered]
-
-    def schedule(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _ in batches:
-            order, start = pfair_order(blocks, targets), 0
-            while part := list(islice(order, cycle)):
-                yield pd.DataFrame(part, columns=["index", "block"]).assign(slot=range(start, start + len(part)))
-                start += len(part)
-
-    plan = materialize(spark.range(0, 1, 1, 1).mapInPandas(schedule, "index long, block long, slot long"), spark, "mix-plan")
-    # At most MAX_SOURCES rows.
-    plan = plan.join(F.broadcast(spark.createDataFrame([(i, labels[s]) for i, s in enumerate(ordered)], "index long, label string")), "index")
+    label = group_label(F.col(source))
+    sizes = docs.groupBy(F.col(source).alias("source"), label.alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted((tuple(r.values()) for b in batches for r in b.to_pylist()), key=lambda r: (r[0] is None, r[0]))
+        targets = [n**damping if weights is None else weights.get(s, 0) for s, _, n in found]
+        if missing := [s for (s, _, _), w in zip(found, targets, strict=True) if w <= 0]:
+            raise ValueError(f"sources without a positive weight: {missing[:5]}")
+        order, start = pfair_order([-(-n // block_rows) for _, _, n in found], targets), 0
+        while part := list(islice(order, cycle)):
+            columns = [[found[i][1] for i, _ in part], [j for _, j in part], range(start, start + len(part))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)], ["label", "block", "slot"])
+            start += len(part)
+
+    plan = materialize(sizes.repartition(1).mapInArrow(schedule, "label string, block long, slot long"), spark, "mix-plan")
     rows = numbered(docs, source, [F.xxhash64(F.col(key), F.lit("mix")), key], "place")
     rows = rows.select(
-        F.struct(*docs.columns).alias("row"), group_label(F.col(source)).alias("label"),
+        F.struct(*docs.columns).alias("row"), label.alias("label"),
         F.floor(F.col("place") / block_rows).alias("block"), (F.col("place") % block_rows).alias("place"),
     )
-    return rows.join(plan.drop("index"), ["label", "block"]).select("row.*", "block", "slot", "place")
+    return rows.join(plan, ["label", "block"]).select("row.*", "block", "slot", "place")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -75,6 +75,22 @@ def test_mix_places_every_row_once(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_any_number_of_sources(spark):
+    docs = spark.range(36_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") >= 24_000, -1).otherwise(F.col("id")).alias("source"))
+    found = mixing.mix_sources(docs, block_rows=1).toPandas()
+    assert sorted(found.slot) == list(range(36_000)) and (found.place == 0).all()
+    common = found.slot[found.source == -1].sort_values().to_numpy()
+    share = 12_000**0.5 / (12_000**0.5 + 24_000)
+    assert all(abs(i + 0.5 - (t + 1) * share) < 1.5 for i, t in enumerate(common) if t < 20_000)
+
+
+def test_mix_needs_a_weight_for_every_source(spark):
+    docs = spark.createDataFrame([(1, 5), (2, None)], "doc_id long, source long")
+    assert mixing.mix_sources(docs, {5: 1.0, None: 2.0}).count() == 2
+    with pytest.raises(Exception, match="without a positive weight"):
+        mixing.mix_sources(docs, {5: 1.0})
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
