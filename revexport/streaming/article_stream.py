@@ -5,9 +5,10 @@ field row before its revision, a node row after its fields). One Structured Stre
 them all and, per micro-batch (``foreachBatch``):
 
 1. appends the batch to a **change log** partitioned by table and id bucket, overwriting the
-   batch's own folder so that a replayed batch writes the same rows again (exactly once);
+   batch's own folder so that a replayed batch writes the same rows again (exactly once). Master image
+   rows are logged a second time by file id, as an index from files to articles;
 2. finds the **touched** articles: node ids of the batch's rows, plus articles whose master image
-   rows name a file id that arrived in the batch;
+   rows name a file id that arrived in the batch, looked up in the index's buckets of these files alone;
 3. rebuilds those articles' records with the batch export (:func:`article_records`) from the log,
    reading only the touched id buckets (and the file-id buckets of their images), so the work
    follows the batch, not the whole history;
@@ -47,6 +48,11 @@ ARTICLE_SOURCES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "content_typ
 
 _SEP = "__"
 
+# Index rows of the change log: image rows again, under the bucket of their file id.
+_IMAGES = "content_field_master_image"
+_IMAGES_BY_FILE = f"{_IMAGES}_by_file"
+_IMAGE_FILE = f"{_IMAGES}{_SEP}field_master_image_fid"
+
 # Tables with one row per key: of several versions received, the one of the latest batch counts, then
 # the one with the latest time.
 _VERSIONED: dict[str, tuple[str, str | None]] = {"node": ("nid", "changed"), "files": ("fid", "timestamp"), "content_type_article": ("vid", None)}
@@ -165,10 +171,22 @@ class ArticleStreamExport:
         fs, base = resolve_root(self.root)
         write_file_atomically(fs, f"{base}/_log_snapshot.json", json.dumps(pointer).encode("utf-8"), "snap")
 
+    def _by_file(self, rows: DataFrame) -> DataFrame:
+        """The index rows of a batch: its master image rows that name a file."""
+        images = rows.where((F.col("_table") == _IMAGES) & F.col(_IMAGE_FILE).isNotNull())
+        return images.select(F.lit(_IMAGES_BY_FILE).alias("_table"), _bucket(F.col(_IMAGE_FILE), self.log_buckets).alias("_bucket"), f"{_IMAGES}{_SEP}nid", _IMAGE_FILE)
+
+    def articles_of_files(self, log: DataFrame, fids: DataFrame) -> DataFrame:
+        """``nid`` of the articles in ``log`` whose master image rows name one of ``fids`` (``fid``)."""
+        buckets = [r[0] for r in fids.select(_bucket(F.col("fid"), self.log_buckets)).distinct().collect()]
+        index = log.where((F.col("_table") == _IMAGES_BY_FILE) & F.col("_bucket").isin(buckets))
+        return index.join(fids, F.col(_IMAGE_FILE) == F.col("fid"), "left_semi").select(F.col(f"{_IMAGES}{_SEP}nid").alias("nid"))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch_path = f"{self.log_path}/_batch={batch_id}"
-        batch.write.mode("overwrite").partitionBy("_table", "_bucket").parquet(batch_path)
+        logged = batch.unionByName(self._by_file(batch), allowMissingColumns=True)
+        logged.write.mode("overwrite").partitionBy("_table", "_bucket").parquet(batch_path)
         arrived = spark.read.parquet(batch_path)
         log = self._log()
 
@@ -176,12 +194,7 @@ class ArticleStreamExport:
             _unwrap(t, arrived).select("nid") for t in ARTICLE_SOURCES if t != "files"
         ]
         new_fids = _unwrap("files", arrived).select("fid")
-        by_file = (
-            _unwrap("content_field_master_image", log)
-            .join(new_fids, F.col("field_master_image_fid") == F.col("fid"), "left_semi")
-            .select("nid")
-        )
-        touched = reduce(DataFrame.unionByName, [*nid_rows, by_file]).distinct()
+        touched = reduce(DataFrame.unionByName, [*nid_rows, self.articles_of_files(log, new_fids)]).distinct()
         buckets = [r[0] for r in touched.select(_bucket(F.col("nid"), self.log_buckets)).distinct().collect()]
         if not buckets:
             return
@@ -190,7 +203,7 @@ class ArticleStreamExport:
             return _current(table, log.where((F.col("_table") == table) & F.col("_bucket").isin(in_buckets)))
 
         # Files are bucketed by file id: read only the buckets of the touched articles' images.
-        images = frame("content_field_master_image", buckets).join(touched, "nid", "left_semi")
+        images = frame(_IMAGES, buckets).join(touched, "nid", "left_semi")
         image_fids = images.where(F.col("field_master_image_fid").isNotNull())
         file_buckets = [
             r[0] for r in image_fids.select(_bucket(F.col("field_master_image_fid"), self.log_buckets)).distinct().collect()

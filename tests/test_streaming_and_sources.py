@@ -19,7 +19,7 @@ from revexport.sources.schemas import SCHEMAS
 from revexport.sources.snapshot import refresh_snapshot, snapshot_tables
 from revexport.sources.tables import SchemaMismatch, SourceTables
 from revexport.storage import arrow_address
-from revexport.streaming.article_stream import ARTICLE_SOURCES, ArticleStreamExport
+from revexport.streaming.article_stream import ARTICLE_SOURCES, ArticleStreamExport, _envelope
 from tests.compare import rows_of_spark
 from tests.edge_tables import DEK, FILES, NODE, edge_tables
 
@@ -209,3 +209,15 @@ def test_refreshed_snapshot_equals_the_source(spark, scratch_dir):
     for name in SCHEMAS:
         assert rows_of_spark(spark.read.parquet(f"{scratch_dir}/new/{name}")) == rows_of_spark(now.table(name)), name
     assert json.load(open(f"{scratch_dir}/new/_watermark.json"))["watermark"].startswith(str((since + day).date()))
+
+
+def test_stream_looks_up_articles_only_in_the_buckets_of_new_files(spark, scratch_dir):
+    export = ArticleStreamExport(spark, os.path.join(scratch_dir, "by-file"), log_buckets=16)
+    schema = SCHEMAS["content_field_master_image"]
+    images = spark.createDataFrame([{"nid": n, "vid": n, "field_master_image_fid": f} for n, f in [(1, 7), (2, 8), (3, 7), (4, None)]], schema)
+    batch = _envelope("content_field_master_image", images, 16)
+    batch.unionByName(export._by_file(batch), allowMissingColumns=True).write.partitionBy("_table", "_bucket").parquet(f"{export.log_path}/_batch=0")
+    found = export.articles_of_files(export._log(), spark.createDataFrame([(7,), (9,)], "fid long"))
+    assert sorted(r.nid for r in found.collect()) == [1, 3]
+    filters = next(line for line in _plan(found).splitlines() if "PartitionFilters" in line)
+    assert "_by_file" in filters and "_bucket" in filters.split("_by_file")[1]
