@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from revexport.functions.documents import document_path, json_document
 from revexport.functions.text import decode_text
 from revexport.operators.bylines import attach_bylines, collect_bylines
-from revexport.operators.fields import attach_field, collect_values, dedup_field_rows
+from revexport.operators.fields import KEY, attach_field, collect_values, dedup_field_rows
 from revexport.operators.lookups import lookup_files
 from revexport.operators.revisions import ALL, CURRENT, revision_keys
 from revexport.operators.selection import paginate
@@ -42,13 +42,15 @@ class FieldSpec:
 
     ``decoders`` maps an output name to an expression applied to the stored value, for example
     :func:`revexport.functions.text.decode_text` for body bytes. With ``many`` the table holds several rows
-    per revision, and each column becomes the array of its non-NULL values, ascending.
+    per revision, and each column becomes the array of its non-NULL values, ascending. Where the values are
+    ``large``, an export of current revisions drops the rows of all others before it compares any.
     """
 
     table: str
     columns: Mapping[str, str]
     decoders: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     many: bool = False
+    large: bool = False
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,7 @@ ARTICLE_FIELDS = (
         "content_field_article_text",
         {"field_article_text_value": "data", "field_article_text_format": "data_format"},
         {"data": decode_text},
+        large=True,
     ),
     FieldSpec("content_field_dek", {"field_dek_value": "description"}),
     FieldSpec("content_field_alternate_title", {"field_alternate_title_value": "alt_title"}),
@@ -143,9 +146,16 @@ def key_order() -> tuple:
     return (F.col("nid").asc(), F.col("vid").asc_nulls_first())
 
 
-def reduced_field(tables: SourceTables, table: str) -> DataFrame:
-    """A single-valued field table reduced to one row per ``(nid, vid)``."""
-    return dedup_field_rows(tables.table(table), tables.value_columns(table))
+def reduced_field(tables: SourceTables, table: str, current: bool = False) -> DataFrame:
+    """A single-valued field table reduced to one row per ``(nid, vid)``.
+
+    With ``current`` only revisions that their node names are read on. This join and the reduction share one
+    partitioning, so the values are still shuffled once.
+    """
+    rows = tables.table(table)
+    if current:
+        rows = rows.join(tables.table("node").select(*KEY), [*KEY], "left_semi")
+    return dedup_field_rows(rows, tables.value_columns(table))
 
 
 def component_keys(
@@ -183,15 +193,18 @@ def with_master_image(tables: SourceTables, keys: DataFrame) -> DataFrame:
     )
 
 
-def with_fields(tables: SourceTables, keys: DataFrame, fields: tuple[FieldSpec, ...]) -> DataFrame:
-    """Attach the outputs of each field spec, decoded where the spec says so."""
+def with_fields(tables: SourceTables, keys: DataFrame, fields: tuple[FieldSpec, ...], policy: str = ALL) -> DataFrame:
+    """Attach the outputs of each field spec, decoded where the spec says so.
+
+    ``policy`` tells which revisions ``keys`` holds.
+    """
     df = keys
     for f in fields:
         if f.many:
             for column, out in f.columns.items():
                 df = attach_field(df, collect_values(tables.table(f.table), column), {column: out})
         else:
-            df = attach_field(df, reduced_field(tables, f.table), dict(f.columns))
+            df = attach_field(df, reduced_field(tables, f.table, f.large and policy == CURRENT), dict(f.columns))
         for out, decoder in f.decoders.items():
             df = df.withColumn(out, decoder(F.col(out)))
     return df
@@ -218,7 +231,7 @@ def component_records(
         df = attach_field(df, rows, dict(spec.revision_columns), on="vid")
     if spec.master_image:
         df = with_master_image(t, df)
-    df = with_fields(t, df, spec.fields)
+    df = with_fields(t, df, spec.fields, spec.policy)
     if spec.bylines:
         df = attach_bylines(df, collect_bylines(t.table("content_field_byline"), spec.bylines))
     return df.select(*spec.record_columns())

@@ -137,9 +137,15 @@ def test_article_plan_shuffles_each_input_once(spark, small_dir):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-    # Eleven inputs once each, plus the narrow key table by (nid, cur), by file key, and again.
-    assert plan.count("Exchange hashpartitioning") == 14
-    assert plan.count("SortMergeJoin") == 10
+    # Eleven inputs once each, plus the narrow key table by (nid, cur), by file key, and again, and the nodes
+    # by (nid, vid).
+    assert plan.count("Exchange hashpartitioning") == 15
+    assert plan.count("SortMergeJoin") == 11
+    # Bodies of other than current revisions are dropped after their one shuffle and before they are reduced.
+    above, below = plan.split("LeftSemi")
+    assert "Aggregate" in above.splitlines()[-2] + above.splitlines()[-3]
+    bodies = below.split("content_field_article_text.parquet")[0]
+    assert bodies.count("Exchange") == 1 and "Aggregate" not in bodies
 
 
 def test_streaming_export_follows_updated_node_and_file_rows(spark, small_dir, scratch_dir):
