@@ -241,6 +241,7 @@ def streaming_article_export(spark: SparkSession, sf_dir: str, buckets: int = 8)
     ``buckets`` should give about 128 MB of source rows per bucket.
     """
     export = ArticleStreamExport(spark, fresh_dir(spark, "article-stream"), log_buckets=buckets, table_buckets=buckets)
-    query = export.start(lambda table: (sf_dir, f"{table}.parquet"))
+    # As a pattern, the address holds for a table of one file as well as for a folder of files.
+    query = export.start(lambda table: (f"{sf_dir}/{{{table}.parquet}}", None))
     query.awaitTermination()
     return export.current()

@@ -19,7 +19,7 @@ from revexport.sources.schemas import SCHEMAS
 from revexport.sources.snapshot import refresh_snapshot, snapshot_tables
 from revexport.sources.tables import SchemaMismatch, SourceTables
 from revexport.storage import arrow_address
-from revexport.streaming.article_stream import ARTICLE_SOURCES, ArticleStreamExport, _envelope
+from revexport.streaming.article_stream import ARTICLE_SOURCES, ArticleStreamExport, _envelope, streaming_article_export
 from tests.compare import rows_of_spark
 from tests.edge_tables import DEK, FILES, NODE, edge_tables
 
@@ -148,6 +148,13 @@ def test_article_plan_shuffles_each_input_once(spark, small_dir):
     assert bodies.count("Exchange") == 1 and "Aggregate" not in bodies
 
 
+def test_streaming_export_reads_tables_in_folders(spark, small_dir, scratch_dir):
+    for t in ARTICLE_SOURCES:
+        spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")).repartition(2).write.parquet(os.path.join(scratch_dir, f"{t}.parquet"))
+    expected = article_records(SourceTables.parquet(spark, small_dir))
+    assert rows_of_spark(streaming_article_export(spark, scratch_dir)) == rows_of_spark(expected)
+
+
 def test_streaming_export_follows_updated_node_and_file_rows(spark, small_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     for t in ARTICLE_SOURCES:
