@@ -10,6 +10,7 @@ from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revexport.operators import assets
 from revexport.operators.assets import sync_assets, sync_with_retry
@@ -232,3 +233,21 @@ def test_custom_component_transform_and_asset_hook(spark, scratch_dir):
     with open(os.path.join(out, "headline/3/31.orig.json")) as f:
         doc = json.load(f)
     assert doc["title"] == "REVISED" and doc["description"] == "current"
+
+
+def test_reading_a_tree_takes_no_more_tasks_for_more_files(spark, scratch_dir):
+    """Made-up documents at several depths, beside files and folders to ignore."""
+    schema = T.StructType([T.StructField("nid", T.LongType()), T.StructField("title", T.StringType())])
+    for i in range(600):
+        folder = os.path.join(scratch_dir, "tree", *(["deep", "er"] if i % 2 else []), str(i))
+        os.makedirs(folder)
+        with open(os.path.join(folder, "1.orig.json"), "w", encoding="utf-8") as f:
+            f.write(json.dumps({"nid": i, "title": "é\n" if i % 3 else None}, ensure_ascii=False))
+    for name in ("_hidden/2.orig.json", ".hidden/2.orig.json", "0/_2.orig.json", "0/image.json", "0/.3.orig.json"):
+        path = os.path.join(scratch_dir, "tree", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write('{"nid": -1}')
+    read = read_document_tree(spark, os.path.join(scratch_dir, "tree"), schema)
+    assert sorted(tuple(r) for r in read.collect()) == [(i, "é\n" if i % 3 else None) for i in range(600)]
+    assert read.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
