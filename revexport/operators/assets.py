@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from revexport.operators.sinks import IO_THREADS, attempt_tag
+from revexport.operators.sinks import IO_THREADS, attempt_tag, each_file, open_in_folder
 from revexport.session import materialize, ship_package
 from revexport.storage import arrow_address, resolve_root
 
@@ -67,8 +67,9 @@ def _lister(out_root: str):
             return [f"{folder}/{f.base_name}" for f in found]
 
         with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
+            each = each_file(fs, pool)
             for batch in batches:
-                found = [path for some in pool.map(names, batch.column("folder").to_pylist()) for path in some]
+                found = [path for some in each(names, batch.column("folder").to_pylist()) for path in some]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["dst"])
 
     return files
@@ -117,7 +118,7 @@ def _place(fs, tmp: str, target: str) -> bool:
 
 def _copier(out_root: str):
     def read(fs, path: str, out_fs, tmp: str) -> None:
-        with fs.open_input_stream(path) as inp, out_fs.open_output_stream(tmp) as out:
+        with fs.open_input_stream(path) as inp, open_in_folder(out_fs, tmp) as out:
             while chunk := inp.read(_CHUNK):
                 out.write(chunk)
 
@@ -145,8 +146,8 @@ def _copier(out_root: str):
                 tmp = f"{target}.{tag}.tmp"
 
                 def write() -> None:
-                    out_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                     if held:
+                        out_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                         out_fs.copy_file(held[1], tmp)
                         _place(out_fs, tmp, target)
                     else:
@@ -183,8 +184,10 @@ def sync_assets(manifest: DataFrame, out_root: str) -> DataFrame:
     """
     spark = manifest.sparkSession
     ship_package(spark)
+    # Several steps read the manifest, which takes joins of wide tables to make.
+    manifest = materialize(manifest.select("component", "nid", "src", "dst", "status"), spark, "manifest")
     present = present_targets(manifest, out_root).withColumn("present", F.lit(True))
-    rows = manifest.select("component", "nid", "src", "dst", "status").join(present, "dst", "left")
+    rows = manifest.join(present, "dst", "left")
     open_rows = (F.col("status") == PENDING) & F.col("present").isNull()
     status = F.when(F.col("status") == PENDING, F.lit(SKIPPED)).otherwise(F.lit(REJECTED))
     settled = rows.where(~open_rows).select("component", "nid", "src", "dst", status.alias("status"), F.lit(None).cast("string").alias("error"))
