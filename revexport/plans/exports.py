@@ -142,8 +142,8 @@ def author_revision_documents(spark: SparkSession, sf_dir: str, out_root: str |
     root = out_root or fresh_dir(spark, "export")
     written = write_records(author_records(SourceTables.parquet(spark, sf_dir), policy=CURRENT).select(*AUTHOR_COLUMNS), "author", root)
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in written.schema])
-    tree = read_document_tree(spark, f"{root}/author", schema)
-    return tree.select(F.regexp_extract("_metadata.file_path", r"author/[^/]+/[^/]+$", 0).alias("path"), *AUTHOR_COLUMNS)
+    tree = read_document_tree(spark, f"{root}/author", schema, path="path")
+    return tree.select(F.concat(F.lit("author/"), "path").alias("path"), *AUTHOR_COLUMNS)
 
 
 def incremental_article_export(
