@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from revexport.operators.sinks import IO_THREADS, attempt_tag, each_file, open_in_folder
+from revexport.operators.sinks import IO_THREADS, attempt_tag, each_file, open_in_folder, spread
 from revexport.session import materialize, ship_package
 from revexport.storage import arrow_address, resolve_root
 
@@ -172,7 +172,7 @@ def present_targets(manifest: DataFrame, out_root: str) -> DataFrame:
     """The files (``dst``) that stand in the folders of pending manifest rows, recorded once."""
     ship_package(manifest.sparkSession)
     folder = F.regexp_extract("dst", "^(.*)/[^/]*$", 1).alias("folder")
-    folders = manifest.where(F.col("status") == PENDING).select(folder).distinct()
+    folders = spread(manifest.where(F.col("status") == PENDING).select(folder).distinct(), "folder")
     return materialize(folders.mapInArrow(_lister(out_root), "dst string"), manifest.sparkSession, "asset-listing")
 
 
@@ -195,7 +195,7 @@ def sync_assets(manifest: DataFrame, out_root: str) -> DataFrame:
     reads = waiting.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / TARGETS_PER_READ).alias("reads"))
     part = F.pmod(F.xxhash64("dst"), F.col("reads")).alias("part")
     groups = waiting.join(reads, "src").groupBy("src", part).agg(F.collect_list(F.struct("component", "nid", "dst")).alias("targets"))
-    copied = groups.select("src", "targets").mapInArrow(_copier(out_root), STATUS_SCHEMA)
+    copied = spread(groups, "src", "part").select("src", "targets").mapInArrow(_copier(out_root), STATUS_SCHEMA)
     return materialize(settled.unionByName(copied), spark, "asset-status")
 
 

@@ -173,6 +173,19 @@ def test_each_source_is_read_once_for_all_its_targets(scratch_dir, monkeypatch):
     assert set(reads.values()) == {1} and set(_tree(out).values()) == {b"first", b"second"} and len(_tree(out)) == 40
 
 
+def test_listing_and_copying_use_all_tasks(spark, scratch_dir):
+    """Each task that finds or copies files leaves a part of the table it writes."""
+    store, out = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "out")
+    _store(store, {str(i): b"made-up image" for i in range(100)})
+    rows = [("article", i, f"{store}/{i}", f"article/{i}/image", "pending") for i in range(100)]
+    manifest = spark.createDataFrame(rows, "component string, nid long, src string, dst string, status string")
+    copied = sync_assets(manifest, out)
+    assert {r.status for r in copied.collect()} == {"copied"} and len(_tree(out)) == 100
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(copied.inputFiles()) >= tasks
+    assert len(assets.present_targets(manifest, out).inputFiles()) >= tasks
+
+
 def test_second_incremental_run_starts_from_the_watermark_and_writes_what_changed(spark, scratch_dir):
     tables, out = edge_tables(spark), os.path.join(scratch_dir, "out")
     table = ArticleTable(spark, os.path.join(scratch_dir, "articles"), buckets=4)
