@@ -9,10 +9,11 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revexport.operators import assets
+from revexport.operators import assets, sinks
 from revexport.operators.assets import sync_assets, sync_with_retry
 from revexport.operators.sinks import read_document_tree, write_document_tree
 from revexport.plans.articles import article_records
@@ -186,6 +187,23 @@ def test_listing_and_copying_use_all_tasks(spark, scratch_dir):
     assert len(assets.present_targets(manifest, out).inputFiles()) >= tasks
 
 
+def test_new_documents_are_opened_once(scratch_dir, monkeypatch):
+    failed = []
+
+    class Watched(pafs.LocalFileSystem):
+        def open_output_stream(self, path, *args, **kwargs):
+            try:
+                return super().open_output_stream(path, *args, **kwargs)
+            except OSError:
+                failed.append(path)
+                raise
+
+    monkeypatch.setattr(sinks, "resolve_root", lambda root: (Watched(), root))
+    docs = pa.RecordBatch.from_pylist([{"path": f"article/{i}/1.orig.json", "json": "{}"} for i in range(5)])
+    status = [r["status"] for b in sinks._document_writer(scratch_dir, 1)(iter([docs])) for r in b.to_pylist()]
+    assert status == ["written"] * 5 and len(_tree(scratch_dir)) == 5 and not failed
+
+
 def test_second_incremental_run_starts_from_the_watermark_and_writes_what_changed(spark, scratch_dir):
     tables, out = edge_tables(spark), os.path.join(scratch_dir, "out")
     table = ArticleTable(spark, os.path.join(scratch_dir, "articles"), buckets=4)
