@@ -96,6 +96,23 @@ def test_line_dedup_matches_all_earlier_lines(docs):
     assert {r.doc_id: r.removed_lines for r in line_dedup.repeated_lines(docs).collect() if r.removed_lines} == dict(removed)
 
 
+def test_few_pairs_of_unlike_long_lines_are_compared(spark, monkeypatch):
+    """Made-up long lines from one small vocabulary: all share indexed words, none is a near copy."""
+    pick, pairs = random.Random(3), []
+    store = line_dedup.materialize
+
+    def counted(rows, session, purpose):
+        kept = store(rows, session, purpose)
+        pairs.extend([kept.count()] if purpose == "line-pairs" else [])
+        return kept
+
+    monkeypatch.setattr(line_dedup, "materialize", counted)
+    rows = [(i, " ".join(f"w{k}" for k in pick.sample(range(600), 200))) for i in range(80)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any(r.removed_lines for r in found)
+    assert pairs and sum(pairs) < len(rows)
+
+
 def test_contamination_matches_every_window(spark, docs):
     first = " ".join(docs.where("length(text) > 300").orderBy("doc_id").first().text.split()[5:25])
     items = spark.createDataFrame([(10, first), (9, "Two THREE four"), (11, None), (12, ""), (9, "a b"), (None, "no id")], "item_id long, text string")
