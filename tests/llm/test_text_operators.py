@@ -96,6 +96,26 @@ def test_line_dedup_matches_all_earlier_lines(docs):
     assert {r.doc_id: r.removed_lines for r in line_dedup.repeated_lines(docs).collect() if r.removed_lines} == dict(removed)
 
 
+def test_lines_are_split_into_words_once(spark, monkeypatch):
+    """Made-up lines, two of them near copies: comparing them takes no second look at their text."""
+    split, calls = line_dedup.word_hashes, []
+    monkeypatch.setattr(line_dedup, "word_hashes", lambda text: calls.append(text) or split(text))
+    rows = [(1, "one two three four five six"), (2, "seven eight nine\nSix five, four three two one seven"), (3, "ten")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [1], 3: []}
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("crowd", [2, 512])
+def test_crowds_of_near_copies_lose_no_line(spark, monkeypatch, crowd):
+    """Made-up near copies of one line, compared with leading lines first or only with each other."""
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    words = [f"w{k}" for k in range(30)]
+    rows = [(i, " ".join([*words[:i], f"other{i}", *words[i + 1 :]])) for i in range(30)] + [(30, "quite another line of words")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.removed_lines} == set(range(1, 30))
+
+
 def test_few_pairs_of_unlike_long_lines_are_compared(spark, monkeypatch):
     """Made-up long lines from one small vocabulary: all share indexed words, none is a near copy."""
     pick, pairs = random.Random(3), []
