@@ -194,7 +194,9 @@ class ArticleStreamExport:
             _unwrap(t, arrived).select("nid") for t in ARTICLE_SOURCES if t != "files"
         ]
         new_fids = _unwrap("files", arrived).select("fid")
-        touched = reduce(DataFrame.unionByName, [*nid_rows, self.articles_of_files(log, new_fids)]).distinct()
+        # Every table is filtered by these ids, so they are looked up once and written.
+        found = reduce(DataFrame.unionByName, [*nid_rows, self.articles_of_files(log, new_fids)]).distinct()
+        touched = materialize(found, spark, "touched-articles")
         buckets = [r[0] for r in touched.select(_bucket(F.col("nid"), self.log_buckets)).distinct().collect()]
         if not buckets:
             return

@@ -19,6 +19,7 @@ from revexport.sources.schemas import SCHEMAS
 from revexport.sources.snapshot import refresh_snapshot, snapshot_tables
 from revexport.sources.tables import SchemaMismatch, SourceTables
 from revexport.storage import arrow_address
+from revexport.streaming import article_stream
 from revexport.streaming.article_stream import ARTICLE_SOURCES, ArticleStreamExport, _envelope, streaming_article_export
 from tests.compare import rows_of_spark
 from tests.edge_tables import DEK, FILES, NODE, edge_tables
@@ -234,3 +235,16 @@ def test_stream_looks_up_articles_only_in_the_buckets_of_new_files(spark, scratc
     assert sorted(r.nid for r in found.collect()) == [1, 3]
     filters = next(line for line in _plan(found).splitlines() if "PartitionFilters" in line)
     assert "_by_file" in filters and "_bucket" in filters.split("_by_file")[1]
+
+
+def test_stream_looks_up_touched_articles_once(spark, small_dir, scratch_dir, monkeypatch):
+    plans, build = [], article_stream.article_records
+
+    def records(tables):
+        plans.append(_plan(tables.table("content_field_dek")))
+        return build(tables)
+
+    monkeypatch.setattr(article_stream, "article_records", records)
+    streaming_article_export(spark, small_dir)
+    # The table's own rows and the ids of the touched articles.
+    assert [plan.count("FileScan parquet") for plan in plans] == [2]
