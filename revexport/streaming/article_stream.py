@@ -185,8 +185,12 @@ class ArticleStreamExport:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch_path = f"{self.log_path}/_batch={batch_id}"
-        logged = batch.unionByName(self._by_file(batch), allowMissingColumns=True)
-        logged.write.mode("overwrite").partitionBy("_table", "_bucket").parquet(batch_path)
+        batch.write.mode("overwrite").partitionBy("_table", "_bucket").parquet(batch_path)
+        # The index is made from the written rows, since using the batch again would read its sources again.
+        # It has all columns of the log, whose schema Spark takes from any one file.
+        written = spark.read.parquet(batch_path)
+        index = written.limit(0).unionByName(self._by_file(written), allowMissingColumns=True).drop("_table")
+        index.write.mode("overwrite").partitionBy("_bucket").parquet(f"{batch_path}/_table={_IMAGES_BY_FILE}")
         arrived = spark.read.parquet(batch_path)
         log = self._log()
 

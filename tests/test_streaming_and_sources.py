@@ -6,6 +6,7 @@ import json
 import os
 import shutil
 from datetime import timedelta
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -248,3 +249,24 @@ def test_stream_looks_up_touched_articles_once(spark, small_dir, scratch_dir, mo
     streaming_article_export(spark, small_dir)
     # The table's own rows and the ids of the touched articles.
     assert [plan.count("FileScan parquet") for plan in plans] == [2]
+
+
+def test_stream_reads_each_source_row_once(spark, small_dir, scratch_dir):
+    export = ArticleStreamExport(spark, os.path.join(scratch_dir, "state"), log_buckets=4, table_buckets=4)
+    query = export.start(lambda table: (f"{small_dir}/{{{table}.parquet}}", None))
+    query.awaitTermination()
+    tables = SourceTables.parquet(spark, small_dir)
+    assert sum(p.numInputRows for p in query.recentProgress) == sum(tables.table(t).count() for t in ARTICLE_SOURCES)
+
+
+def test_stream_indexes_a_replayed_batch_again(spark, scratch_dir):
+    """Repeated image rows stay, and those without a file are left out."""
+    images = [(1, 11, 7, None), (1, 11, 7, None), (3, 31, None, None), (None, 5, 8, None)]
+    tables = edge_tables(spark, content_field_master_image=images)
+    export = ArticleStreamExport(spark, os.path.join(scratch_dir, "state"), log_buckets=4, table_buckets=4)
+    batch = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [_envelope(t, tables.table(t), 4) for t in ARTICLE_SOURCES])
+    for _ in range(2):
+        export.process_batch(batch, 0)
+        found = export.articles_of_files(export._log(), spark.createDataFrame([(7,), (8,)], "fid long"))
+        assert sorted((r.nid for r in found.collect()), key=str) == [1, 1, None]
+        assert rows_of_spark(export.current()) == rows_of_spark(article_records(tables))
