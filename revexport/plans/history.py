@@ -19,9 +19,10 @@ def revision_changes(records: DataFrame, columns: list[str] = COMPARED) -> DataF
     ``changed_fields`` names the ``columns`` that differ, in alphabetical order, and ``changes`` is a JSON
     object of their new values. Applying an article's changes in order gives back every revision.
     """
+    # Each column has its own lag: a struct of them would be shuffled and sorted beside the columns, as a second copy.
     before = lambda c: F.lag(c).over(Window.partitionBy("nid").orderBy("vid"))
-    pairs = records.select("nid", "vid", *columns, before("vid").alias("previous_vid"), before(F.struct(*columns)).alias("_before"))
-    changed = {c: ~F.col(c).eqNullSafe(F.col(f"_before.{c}")) for c in sorted(columns)}
+    pairs = records.select("nid", "vid", *columns, before("vid").alias("previous_vid"), *[before(c).alias(f"_before_{c}") for c in columns])
+    changed = {c: ~F.col(c).eqNullSafe(F.col(f"_before_{c}")) for c in sorted(columns)}
     # Each member is written on its own, so that unchanged ones can be left out and NULLs kept.
     member = lambda c: F.regexp_extract(F.to_json(F.struct(c), {"ignoreNullFields": "false"}), r"(?s)^\{(.*)\}$", 1)
     return pairs.select(

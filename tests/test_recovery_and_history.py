@@ -53,6 +53,25 @@ def test_changes_give_back_every_revision(spark, small_dir):
     assert len(whole) > len(state)
 
 
+def test_changes_of_repeated_and_nameless_revisions(spark):
+    rows = [(1, 10, "a", None), (1, 10, "a", None), (1, 11, None, [2]), (2, 20, None, None), (None, 5, "", None)]
+    records = spark.createDataFrame(rows, "nid long, vid long, text string, ids array<long>")
+    found = sorted((tuple(r) for r in history.revision_changes(records, ["text", "ids"]).collect()), key=str)
+    assert found == [
+        (1, 10, 10, [], "{}"),
+        (1, 10, None, ["text"], '{"text":"a"}'),
+        (1, 11, 10, ["ids", "text"], '{"ids":[2],"text":null}'),
+        (2, 20, None, [], "{}"),
+        (None, 5, None, ["text"], '{"text":""}'),
+    ]
+
+
+def test_changes_shuffle_each_value_once(spark, small_dir):
+    plan = history.article_change_log(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan.split("Exchange hashpartitioning(nid")[1].splitlines()[1]
+    assert "data#" in shuffled and "struct(" not in shuffled
+
+
 def test_embedded_addresses():
     """Made-up markup of old and new players."""
     player = '<OBJECT><param value=" http://v/1?a=1&amp;b=2 " NAME=\'Movie\'><embed src="http://v/1?a=1&amp;b=2"></embed></OBJECT>'
